@@ -11,3 +11,16 @@ The package is split by role:
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+
+def _ship_code_by_value() -> None:
+    """Pickle this package's functions by value, so Python UDFs run on executors that do
+    not have the package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_by_value()
