@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import ceil6, hour_after_t, nan_to_null, present, right_closed_bin
-from tessera.operators.ordering import every_nth
+from tessera.operators.ordering import every_nth, top_k
 from tessera.operators.stats import exact_quantiles
 from tessera.session import run_dir
 from tessera.sources.sinks import write_delimited
@@ -92,6 +92,13 @@ def missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select("zone_id", "lane_id", "measurement_start", (~present("prob")).alias("prob_missing"))
 
 
+def top_roads_by_lanes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k roads with the most detector lanes (a top-k report), ties by road name."""
+    lanes = read_lanes(spark, data_dir).where(F.col("road").isNotNull())
+    counts = lanes.groupBy("road").agg(F.count(F.lit(1)).alias("n_lanes"))
+    return top_k(counts, [F.desc("n_lanes"), F.asc("road")], k).select("rank", "road", "n_lanes")
+
+
 def lane_reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     r = readings_table(spark, data_dir)
     per_lane = r.groupBy("lane_id").agg(
