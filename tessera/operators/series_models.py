@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -62,7 +63,7 @@ def _ridge_batch(points: pd.Series, target: pd.Series, alpha: pd.Series) -> pd.S
     return pd.Series(out)
 
 
-ridge_predict = pandas_udf(_ridge_batch, "double")
+ridge_predict = pandas_udf(_ridge_batch, T.DoubleType())
 
 
 def ridge_features(panel: DataFrame, keys: list[str], features: list[str], first: int, last: int,
@@ -131,7 +132,7 @@ def _tree_batch(points: pd.Series, depth: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-tree_predict = pandas_udf(_tree_batch, "double")
+tree_predict = pandas_udf(_tree_batch, T.DoubleType())
 
 
 def tree_forecast(panel: DataFrame, keys: list[str], first: int, last: int, target: int,

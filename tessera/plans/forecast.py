@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.columns import present, year_prefix, two_digit_field
 from tessera.operators.ordering import with_position
@@ -113,7 +114,8 @@ def _correlate_batch(a_idx: pd.Series, a_val: pd.Series, b_idx: pd.Series, b_val
     return pd.Series(out)
 
 
-correlate_blocks = F.pandas_udf(_correlate_batch, "array<struct<lag:bigint,c:double>>")
+correlate_blocks = F.pandas_udf(_correlate_batch, T.ArrayType(T.StructType([
+    T.StructField("lag", T.LongType()), T.StructField("c", T.DoubleType())])))
 
 
 def cross_correlation(df: DataFrame, group: str, index: str, a: str, b: str, block: int = 4096) -> DataFrame:

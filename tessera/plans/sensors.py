@@ -391,6 +391,14 @@ def cross_lane_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_lane_fit(imputed, zone_lanes(imputed)).select("zone_id", "lane_id", "measurement_start", "f1")
 
 
+def blend_estimates(f1: Column, p1: Column, f2: Column, p2: Column, f3: Column, p3: Column) -> Column:
+    """ceil(round(sum f_i p_i / sum p_i, 6)); missing confidences count 0; 0 when the weights are 0."""
+    w1, w2, w3 = (F.coalesce(p, F.lit(0.0)) for p in (p1, p2, p3))
+    weight = w1 + w2 + w3
+    num = f1 * w1 + f2 * w2 + f3 * w3
+    return F.when(weight == 0, F.lit(0)).otherwise(ceil6(num / weight))
+
+
 def blend(imputed: DataFrame) -> DataFrame:
     """Confidence-weighted blend of cross-lane, temporal and own readings, rounded up."""
     lanes = zone_lanes(imputed)
@@ -398,12 +406,7 @@ def blend(imputed: DataFrame) -> DataFrame:
     temporal = with_temporal_estimate(conf)
     f1 = cross_lane_fit(imputed, lanes).select("lane_id", "measurement_start", "f1")
     df = temporal.join(f1, ["lane_id", "measurement_start"], "left")
-    p1 = F.coalesce("p1", F.lit(0.0))
-    p2 = F.coalesce("p2", F.lit(0.0))
-    p3 = F.coalesce("prob", F.lit(0.0))
-    weight = p1 + p2 + p3
-    num = F.col("f1") * p1 + F.col("f2") * p2 + F.col("flow") * p3
-    blended = F.when(weight == 0, F.lit(0)).otherwise(ceil6(num / weight))
+    blended = blend_estimates(F.col("f1"), F.col("p1"), F.col("f2"), F.col("p2"), F.col("flow"), F.col("prob"))
     return df.withColumn("blended", blended.cast("long"))
 
 
