@@ -56,13 +56,16 @@ def _local_top_k(k: int):
 
 
 def knn_join(queries: DataFrame, candidates: DataFrame, k: int, id_col: str = "vec_id",
-             vec_col: str = "pixels", block_rows: int = 512) -> DataFrame:
+             vec_col: str = "pixels", block_rows: int = 128) -> DataFrame:
     """Rows (query_id, rank 1..k, cand_id, distance) by Euclidean distance, ties to the smaller id."""
     nq = max(1, math.ceil(queries.count() / block_rows))
     nc = max(1, math.ceil(candidates.count() / block_rows))
     qb = _blocks(queries, id_col, vec_col, [], nq, "_qb").withColumnRenamed("rows", "q")
     cb = _blocks(candidates, id_col, vec_col, [], nc, "_cb").withColumnRenamed("rows", "c")
     pairs = qb.withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(nc - 1)))).join(cb, "_cb")
+    # One task per block pair: the scoring is CPU-bound, so keep every pair its own partition
+    # rather than letting adaptive execution pack the (byte-small) pairs together.
+    pairs = pairs.repartition(nq * nc, "_qb", "_cb")
     local = pairs.select("q", "c").mapInPandas(
         _local_top_k(k), "query_id long, cand_id long, sq_distance double")
     w = Window.partitionBy("query_id").orderBy("sq_distance", "cand_id")

@@ -69,12 +69,16 @@ def box_join(
         F.lit(0),
         F.coalesce(F.ceil(F.log2(span / F.lit(base * (cells_per_axis - 1)))), F.lit(0)),
     ).cast("int")
+    size = F.lit(base) * F.pow(F.lit(2.0), F.col("_level"))
     leveled = boxes.withColumn("_level", level)
-    levels = sorted(r["_level"] for r in leveled.select("_level").distinct().collect())
-    if not levels:
-        levels = [0]
+    # One small job over the boxes: the grid levels in use and the exploded box-side size.
+    span_lat = _cell("nw_lat", size) - _cell("se_lat", size) + 1
+    span_lon = _cell("se_lon", size) - _cell("nw_lon", size) + 1
+    plan = leveled.agg(F.sort_array(F.collect_set("_level")).alias("levels"),
+                       F.sum(span_lat * span_lon).alias("cells")).first()
+    levels = list(plan["levels"] or [0])
+    n_cells = plan["cells"] or 0
 
-    size = F.lit(base) * F.pow(F.lit(2.0), F.col("_level"))
     box_cells = (
         leveled
         .withColumn("_size", size)
@@ -92,7 +96,7 @@ def box_join(
         .withColumn("_clon", _cell(lon, F.col("_size")))
         .drop("_size")
     )
-    if box_cells.count() <= broadcast_rows:
+    if n_cells <= broadcast_rows:
         box_cells = F.broadcast(box_cells)
     joined = point_cells.join(box_cells, ["_level", "_clat", "_clon"], "inner")
     joined = joined.where(in_box(lat, lon)).drop("_level", "_clat", "_clon")

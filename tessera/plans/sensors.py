@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import ceil6, hour_after_t, nan_to_null, present, right_closed_bin
 from tessera.operators.ordering import every_nth, top_k
 from tessera.operators.stats import exact_quantiles
-from tessera.session import run_dir
+from tessera.session import checkpoint_dir, run_dir
 from tessera.sources.sinks import write_delimited
 from tessera.sources.tables import read_lanes, read_readings
 
@@ -400,7 +400,13 @@ def blend_estimates(f1: Column, p1: Column, f2: Column, p2: Column, f3: Column,
 
 
 def blend(imputed: DataFrame) -> DataFrame:
-    """Confidence-weighted blend of cross-lane, temporal and own readings, rounded up."""
+    """Confidence-weighted blend of cross-lane, temporal and own readings, rounded up.
+
+    The imputed readings feed three branches (lanes, cross-lane fit, time windows), so
+    they are checkpointed once instead of being recomputed per branch.
+    """
+    checkpoint_dir(imputed.sparkSession)
+    imputed = imputed.checkpoint(eager=True)
     lanes = zone_lanes(imputed)
     conf = with_cross_lane_confidence(imputed, lanes)
     temporal = with_temporal_estimate(conf)

@@ -65,11 +65,11 @@ def _random_strings(n, seed):
     return sorted(out)
 
 
-@pytest.mark.parametrize("k", [0, 1, 3, 9])
-def test_distance_join_equals_brute_force(spark, k):
+@pytest.mark.parametrize("k, min_segment", [(0, 1), (1, 1), (3, 1), (3, 3), (9, 1), (9, 3)])
+def test_distance_join_equals_brute_force(spark, k, min_segment):
     strings = _random_strings(120, seed=k)
-    df = spark.createDataFrame([(s, s) for s in strings], "sid string, s string")
-    got = {(r.sid_a, r.sid_b): r.distance for r in distance_pairs(df, k).collect()}
+    df = spark.createDataFrame([(s,) for s in strings], "s string")
+    got = {(r.a, r.b): r.distance for r in distance_pairs(df, k, min_segment).collect()}
     want = {}
     for i, a in enumerate(strings):
         for b in strings[i + 1:]:
@@ -82,8 +82,8 @@ def test_distance_join_equals_brute_force(spark, k):
 @pytest.mark.parametrize("num, den", [(8, 10), (5, 10), (1, 10)])
 def test_ratio_join_equals_brute_force(spark, num, den):
     strings = _random_strings(100, seed=num)
-    df = spark.createDataFrame([(s, s) for s in strings], "sid string, s string")
-    got = {(r.sid_a, r.sid_b): r.lcs for r in ratio_pairs(df, num, den).collect()}
+    df = spark.createDataFrame([(s,) for s in strings], "s string")
+    got = {(r.a, r.b): r.lcs for r in ratio_pairs(df, num, den).collect()}
     want = {}
     for i, a in enumerate(strings):
         for b in strings[i + 1:]:
