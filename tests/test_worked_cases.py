@@ -133,7 +133,8 @@ def test_tree_extrapolates_right_most_leaf():
 
     xs = np.arange(2003, 2014, dtype=float)
     assert tree_extrapolate(xs, np.array([1, 1, 2, 2, 3, 3, 4, 4, 5, 5, 7], dtype=float), 8) == 7.0
-    assert tree_extrapolate(xs, np.array([1, 1, 2, 2, 3, 3, 4, 4, 5, 5, 7], dtype=float), 1) in (5.0, 7.0)
+    # Depth 1: the best Gini split isolates {1, 1}; the right leaf ties 2, 3, 4, 5 -> 2.
+    assert tree_extrapolate(xs, np.array([1, 1, 2, 2, 3, 3, 4, 4, 5, 5, 7], dtype=float), 1) == 2.0
     assert tree_extrapolate(xs, np.zeros(11), 8) == 0.0
 
 
