@@ -159,6 +159,31 @@ def event_box_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return back
 
 
+def count_map_text(panel: DataFrame) -> DataFrame:
+    """Per (trial, type): the year -> count map as JSON text, the form count files keep in one cell."""
+    m = F.map_from_entries(F.collect_list(F.struct(F.col("year").cast("string"), F.col("n").cast("long"))))
+    return panel.groupBy("trial_id", "event_type").agg(F.to_json(m).alias("counts"))
+
+
+def expand_count_map(df: DataFrame, col: str, years: list[int]) -> DataFrame:
+    """JSON year -> count text to one column per year (``y2003`` ...), 0 where a year is absent."""
+    parsed = F.from_json(F.col(col), "map<string,bigint>")
+    return df.withColumn("_m", parsed).select(
+        *[c for c in df.columns if c != col],
+        *[F.coalesce(F.try_element_at("_m", F.lit(str(y))), F.lit(0)).cast("long").alias(f"y{y}") for y in years])
+
+
+def event_year_panel_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide yearly panel (one column per year 2003..2014) per box and type, kept as count-map
+    text in a delimited file and expanded back when read."""
+    trials = read_trials(spark, data_dir)
+    panel = dense_series(box_year_counts(read_events(spark, data_dir), trials), trials)
+    out = run_dir(spark, "event_year_panel_wide") + "/count_maps"
+    count_map_text(panel).write.mode("errorifexists").option("header", True).csv(out)
+    text = spark.read.schema("trial_id long, event_type string, counts string").option("header", True).csv(out)
+    return expand_count_map(text, "counts", list(range(FORECAST_YEARS[0], FORECAST_YEARS[1] + 1)))
+
+
 def events_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = read_events(spark, data_dir).select("event_id", "closed_tstamp").where(
         F.col("closed_tstamp").startswith("20"))

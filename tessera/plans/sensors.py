@@ -39,8 +39,11 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
 
 
 def parse_start(c: str = "measurement_start") -> Column:
+    """``yyyy-MM-ddTHH:mm:ss`` as a zone-less timestamp (null when malformed); one format
+    check, then fixed-position fields, so no time zone or daylight-saving rule applies."""
     text = F.col(c)
-    parts = [F.regexp_extract(text, ISO, i).cast("int") for i in range(1, 7)]
+    fields = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
+    parts = [F.substring(text, pos, n).cast("int") for pos, n in fields]
     return F.when(text.rlike(ISO), F.try_make_timestamp_ntz(*parts))
 
 
