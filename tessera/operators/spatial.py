@@ -8,9 +8,9 @@ A box lives on exactly one level and a point falls in exactly one cell per level
 (point, box) pair can be produced twice, and a point on a shared edge or corner still
 meets every box that holds it.
 
-The exploded box side is small (boxes x a few cells). It is broadcast when its row count
-is under ``broadcast_rows``; otherwise the join shuffles on the cell key and adaptive
-execution splits hot cells (skew join).
+The exploded box side is small (boxes x a few cells). It is broadcast when its counted
+row count is under ``broadcast_rows`` (250k rows, about 20 MB); otherwise the join
+shuffles on the cell key and adaptive execution splits hot cells (skew join).
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def box_join(
     lon: str = "longitude",
     cell_size: float | None = None,
     cells_per_axis: int = 4,
-    broadcast_rows: int = 2_000_000,
+    broadcast_rows: int = 250_000,
     keep_corners: bool = False,
 ) -> DataFrame:
     """All (point, box) pairs with ``nw_lon <= lon <= se_lon`` and ``se_lat <= lat <= nw_lat``.

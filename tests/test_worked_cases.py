@@ -1,9 +1,6 @@
 """Small hand-made inputs with results worked out by hand."""
 
-import math
-
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import right_closed_bin
