@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from tessera.operators.partitioning import spread
+
 
 # --------------------------------------------------------------------------- one-feature ridge
 
@@ -76,7 +78,7 @@ def ridge_features(panel: DataFrame, keys: list[str], features: list[str], first
         F.max(F.when(F.col(x) == target, F.array(*[F.col(c).cast("double") for c in [x, *features]]))).alias("_target"),
         F.max(F.when(F.col(x) == target, F.col(y))).alias("actual"),
     )
-    return grouped.select(
+    return spread(grouped).select(
         *keys, ridge_predict("_points", "_target", F.lit(float(alpha))).alias("forecast"),
         F.col("actual").cast("long"))
 
@@ -142,5 +144,5 @@ def tree_forecast(panel: DataFrame, keys: list[str], first: int, last: int, targ
         F.collect_list(F.when(train, F.array(F.col(x).cast("double"), F.col(y).cast("double")))).alias("_points"),
         F.max(F.when(F.col(x) == target, F.col(y))).alias("actual"),
     )
-    return grouped.select(*keys, tree_predict("_points", F.lit(max_depth)).alias("forecast"),
+    return spread(grouped).select(*keys, tree_predict("_points", F.lit(max_depth)).alias("forecast"),
                           F.col("actual").cast("long"))

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.columns import present, year_prefix, two_digit_field
 from tessera.operators.ordering import with_position
+from tessera.operators.partitioning import spread
 from tessera.operators.series_models import (
     adaptive_alpha,
     ridge_features,
@@ -132,7 +133,7 @@ def cross_correlation(df: DataFrame, group: str, index: str, a: str, b: str, blo
         F.collect_list(F.col(b).cast("double")).alias("_b"))
     left = sides.select(group, F.col("_idx").alias("_ai"), F.col("_a").alias("_av"))
     right = sides.select(group, F.col("_idx").alias("_bi"), F.col("_b").alias("_bv"))
-    partial = left.join(right, group).select(
+    partial = spread(left.join(right, group)).select(
         group, F.explode(correlate_blocks("_ai", "_av", "_bi", "_bv")).alias("_p"))
     m = df.groupBy(group).agg(F.count(F.lit(1)).alias("_m"))
     out = (partial.groupBy(group, F.col("_p.lag").alias("lag")).agg(F.sum("_p.c").alias("c"))
