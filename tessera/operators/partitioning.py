@@ -15,3 +15,12 @@ def spread(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     n = max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(n)
+
+
+def widen(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than cores (a few large files) before
+    CPU-heavy parsing; a scan of many files is left as it is."""
+    spark = df.sparkSession
+    if df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return spread(df)
+    return df

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.partitioning import widen
 from tessera.session import checkpoint_dir, run_dir
 from tessera.sources.sinks import write_adjacency, write_report
 from tessera.sources.tables import read_wiki
@@ -34,7 +35,7 @@ def parse_pages(raw: DataFrame) -> DataFrame:
     """(page_id, title, text) of well-formed ``<page>`` records having a title and a text element."""
     opts = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "excludeAttribute": "true",
             "columnNameOfCorruptRecord": "_corrupt"}
-    parsed = raw.select("page_id", "page_xml", F.from_xml(
+    parsed = widen(raw).select("page_id", "page_xml", F.from_xml(
         "page_xml", PAGE_SCHEMA + ", _corrupt string", opts).alias("p"))
     text = F.coalesce(F.col("p.revision")[0]["text"][0], F.col("p.text")[0])
     kept = parsed.where(
@@ -55,18 +56,29 @@ def wiki_page_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def page_links(pages: DataFrame) -> DataFrame:
+    """(page_id, src, dst) per link occurrence, and (page_id, src, null) for a page without links."""
+    links = pages.select("page_id", normalize_title("title").alias("src"),
+                         F.explode_outer(F.regexp_extract_all("text", F.lit(LINK_PATTERN), 1)).alias("_raw"))
+    return links.select("page_id", "src", normalize_title("_raw").alias("dst"))
+
+
 def extract_links(pages: DataFrame) -> DataFrame:
     """One row per link occurrence with normalised source and target titles."""
-    links = pages.select("page_id", normalize_title("title").alias("src"),
-                         F.explode(F.regexp_extract_all("text", F.lit(LINK_PATTERN), 1)).alias("_raw"))
-    return links.select("page_id", "src", normalize_title("_raw").alias("dst")).where(F.col("dst") != "")
+    return page_links(pages).where(F.col("dst").isNotNull() & (F.col("dst") != ""))
 
 
 def graph(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(nodes, edges): distinct normalised titles, and distinct non-self links to existing nodes."""
-    nodes = pages.select(normalize_title("title").alias("title")).distinct()
-    links = extract_links(pages).select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    edges = links.join(nodes.withColumnRenamed("title", "dst"), "dst", "left_semi").select("src", "dst")
+    """(nodes, edges): distinct normalised titles, and distinct non-self links to existing nodes.
+
+    The page texts are parsed once into a compact link table (titles only), which is
+    checkpointed and then read for both the nodes and the edges.
+    """
+    checkpoint_dir(pages.sparkSession)
+    links = page_links(pages).select("src", "dst").checkpoint(eager=True)
+    nodes = links.select(F.col("src").alias("title")).distinct()
+    kept = links.where(F.col("dst").isNotNull() & (F.col("dst") != "") & (F.col("src") != F.col("dst")))
+    edges = kept.distinct().join(nodes.withColumnRenamed("title", "dst"), "dst", "left_semi").select("src", "dst")
     return nodes, edges
 
 
