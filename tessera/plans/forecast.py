@@ -170,11 +170,14 @@ def zone_covariates(readings: DataFrame, monthly: bool = False) -> DataFrame:
     keys = [F.col("zone_id"), year_prefix("measurement_start").alias("year")]
     if monthly:
         keys.append(two_digit_field("measurement_start", 6).alias("month"))
-    return r.groupBy(*keys).agg(
+    out = r.groupBy(*keys).agg(
         F.avg(F.when(present("flow"), F.col("flow"))).alias("mean_flow"),
         F.avg(F.when(present("speed"), F.col("speed"))).alias("mean_speed"),
         F.avg(F.when(present("occupancy"), F.col("occupancy"))).alias("mean_occupancy"),
     )
+    # A reading whose year (or month) cannot be read belongs to no period.
+    periods = ["year", "month"] if monthly else ["year"]
+    return out.dropna(subset=periods)
 
 
 def zone_yearly_covariates(spark: SparkSession, data_dir: str) -> DataFrame:

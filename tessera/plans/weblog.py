@@ -14,7 +14,7 @@ from tessera.functions.columns import two_digit_field
 from tessera.operators.stats import exact_quantiles
 from tessera.session import run_dir
 from tessera.sources.sinks import write_delimited
-from tessera.sources.tables import ACCESS_LOG, read_access_log
+from tessera.sources.tables import read_access_log
 
 DAY = "01/May/2016"
 # English month abbreviations of the log's date field, January to December.
@@ -31,7 +31,7 @@ def parse_log_ts(date: str = "log_date", time: str = "log_time") -> Column:
     """``dd/MMM/yyyy`` + ``HH:mm:ss`` as a zone-less timestamp, null when either does not parse."""
     d, t = F.col(date), F.col(time)
     month_no = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
-    month = F.try_element_at(month_no, F.regexp_extract(d, DATE, 2))
+    month = F.try_element_at(month_no, F.initcap(F.regexp_extract(d, DATE, 2)))
     parts = [F.regexp_extract(d, DATE, 3), month, F.regexp_extract(d, DATE, 1),
              F.regexp_extract(t, TIME, 1), F.regexp_extract(t, TIME, 2), F.regexp_extract(t, TIME, 3)]
     ts = F.try_make_timestamp_ntz(*[p.cast("int") for p in parts])
@@ -48,11 +48,6 @@ def read_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return dash_as_null(read_access_log(spark, data_dir))
 
 
-def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless six-column CSV access log; ``-`` is null."""
-    return spark.read.csv(path, schema=ACCESS_LOG, header=False, nullValue="-")
-
-
 def on_day(log: DataFrame, day: str) -> DataFrame:
     return log.where(F.col("log_date") == day).withColumn("hour", hour_of()).where(F.col("hour").isNotNull())
 

@@ -199,3 +199,18 @@ def test_word_split_keeps_case_and_punctuation(spark):
     lines = spark.createDataFrame([("The the, the\tThe\r\n",), ("  ",), ("caf\u00e9\u00a0bar x\x0b",)], "line string")
     got = {r.word: r.n for r in word_counts(lines).collect()}
     assert got == {"The": 2, "the,": 1, "the": 1, "caf\u00e9\u00a0bar": 1, "x": 1}
+
+
+def test_log_ingest_quarantines_unparseable_lines(spark):
+    from tessera.plans.weblog import ingest_log
+
+    # Made-up log lines; the last three are deliberately malformed.
+    rows = [(1, "01/May/2016", "10:00:00", "/a", 200, 5), (2, "01/may/2016", "23:59:59", "/b", None, None),
+            (3, "1/May/2016", "10:00:00", "/c", 200, 1), (4, "31/Feb/2016", "10:00:00", "/d", 200, 1),
+            (5, "01/May/2016", "25:00:00", "/e", 404, None)]
+    log = spark.createDataFrame(rows, "client_id long, log_date string, log_time string, url string, "
+                                      "response_code int, size long")
+    good, bad = ingest_log(log)
+    assert sorted((r.client_id, str(r.ts)) for r in good.collect()) == [
+        (1, "2016-05-01 10:00:00"), (2, "2016-05-01 23:59:59")]
+    assert sorted(r.client_id for r in bad.collect()) == [3, 4, 5]
