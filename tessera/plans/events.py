@@ -153,12 +153,18 @@ def event_box_series(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "event_box_series") + "/series"
     nested.write.mode("errorifexists").parquet(path)
     back = spark.read.parquet(path)
-    mismatched = nested.exceptAll(back).count() + back.exceptAll(nested).count()
-    if mismatched:
-        raise AssertionError(f"nested series did not round-trip: {mismatched} rows differ")
+    if fingerprint(nested) != fingerprint(back):
+        raise AssertionError("nested series did not round-trip")
     return back
 
 
+def fingerprint(df: DataFrame) -> tuple:
+    """Order-independent fingerprint of a table: row count and the sum of 64-bit row hashes."""
+    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h")).first()
+    return row["n"], row["h"]
+
+
 def count_map_text(panel: DataFrame) -> DataFrame:
     """Per (trial, type): the year -> count map as JSON text, the form count files keep in one cell."""
     m = F.map_from_entries(F.collect_list(F.struct(F.col("year").cast("string"), F.col("n").cast("long"))))

@@ -205,3 +205,17 @@ def test_flow_repair_blanks_missing_cells_and_writes_matrices(spark, sf01):
     nulls = repaired.where(F.col("repaired").isNull()).select("lane_id", "measurement_start")
     assert nulls.exceptAll(missing).count() == 0 and missing.exceptAll(nulls).count() == 0
     assert repaired.count() == sensors.readings_table(spark, sf01).count()
+
+
+def test_nested_series_flatten_to_box_counts(spark, odd):
+    from tessera.plans import events
+
+    nested = events.event_box_series(spark, odd)
+    trials = events.read_trials(spark, odd).count()
+    assert nested.count() == 6 * trials
+    assert nested.where(F.col("series").isNull()).count() == 0
+    flat = nested.select("trial_id", "event_type", F.inline("series"))
+    counts = events.event_box_year_counts(spark, odd)
+    assert flat.exceptAll(counts).count() == 0 and counts.exceptAll(flat).count() == 0
+    years = [[e.year for e in r.series] for r in nested.collect()]
+    assert all(y == sorted(y) for y in years)
