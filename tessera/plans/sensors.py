@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import ceil6, hour_after_t, nan_to_null, present, right_closed_bin
-from tessera.operators.ordering import every_nth, top_k
+from tessera.operators.ordering import every_nth, top_k, with_neighbors
 from tessera.operators.stats import exact_quantiles
 from tessera.session import checkpoint_dir, run_dir
 from tessera.sources.sinks import write_delimited
@@ -340,17 +340,20 @@ def cross_lane_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("zone_id", "lane_id", "measurement_start", "p1")
 
 
-def lane_gaps(df: DataFrame) -> DataFrame:
-    """Previous/next reading of the same lane, the gaps in seconds and whether each is near."""
-    w = Window.partitionBy("lane_id").orderBy("measurement_start")
-    ts = parse_start()
-    df = df.withColumn("_ts", ts)
-    prev_ts, next_ts = F.lag("_ts").over(w), F.lead("_ts").over(w)
-    df = (df.withColumn("prev_gap_s", F.timestamp_diff("SECOND", prev_ts, F.col("_ts")))
-          .withColumn("next_gap_s", F.timestamp_diff("SECOND", F.col("_ts"), next_ts)))
-    return (df.withColumn("prev_near", F.coalesce(F.col("prev_gap_s") < NEAR_SECONDS, F.lit(False)))
-            .withColumn("next_near", F.coalesce(F.col("next_gap_s") < NEAR_SECONDS, F.lit(False)))
-            .drop("_ts"))
+def lane_gaps(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Previous/next reading of the same lane, the gaps in seconds and whether each is near.
+
+    Neighbours come from ``with_neighbors``, which splits a lane with a long history over
+    several tasks. ``extra`` columns get ``_prev_``/``_next_`` neighbour values as well.
+    """
+    extra = list(extra or [])
+    df = df.withColumn("_ts", parse_start())
+    nb = with_neighbors(df, "lane_id", "measurement_start", ["_ts", *extra])
+    nb = (nb.withColumn("prev_gap_s", F.timestamp_diff("SECOND", F.col("_prev__ts"), F.col("_ts")))
+          .withColumn("next_gap_s", F.timestamp_diff("SECOND", F.col("_ts"), F.col("_next__ts"))))
+    nb = (nb.withColumn("prev_near", F.coalesce(F.col("prev_gap_s") < NEAR_SECONDS, F.lit(False)))
+          .withColumn("next_near", F.coalesce(F.col("next_gap_s") < NEAR_SECONDS, F.lit(False))))
+    return nb.drop("_ts", "_prev__ts", "_next__ts", "_has_prev", "_has_next")
 
 
 def neighbor_gap_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,21 +363,19 @@ def neighbor_gap_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_temporal_estimate(imputed: DataFrame) -> DataFrame:
-    w = Window.partitionBy("lane_id").orderBy("measurement_start")
     p = F.coalesce(F.col("prob"), F.lit(0.0))
-    df = lane_gaps(imputed.withColumn("_p", p))
-    fa, fb = F.lag("flow").over(w), F.lead("flow").over(w)
-    pa, pb = F.lag("_p").over(w), F.lead("_p").over(w)
-    df = df.withColumn("_fa", fa).withColumn("_fb", fb).withColumn("_pa", pa).withColumn("_pb", pb)
-    wgt = F.col("_pa") / (F.col("_pa") + F.col("_pb") + 1)
+    df = lane_gaps(imputed.withColumn("_p", p), extra=["flow", "_p"])
+    fa, fb, pa, pb = (F.col("_prev_flow"), F.col("_next_flow"), F.col("_prev__p"), F.col("_next__p"))
+    wgt = pa / (pa + pb + 1)
     both = F.col("prev_near") & F.col("next_near")
-    f2 = (F.when(both, ceil6(wgt * F.col("_fa") + (1 - wgt) * F.col("_fb")))
-          .when(F.col("prev_near"), F.col("_fa")).when(F.col("next_near"), F.col("_fb"))
+    f2 = (F.when(both, ceil6(wgt * fa + (1 - wgt) * fb))
+          .when(F.col("prev_near"), fa).when(F.col("next_near"), fb)
           .otherwise(F.col("flow")))
-    p2 = (F.when(both, F.least("_pa", "_pb")).when(F.col("prev_near"), F.col("_pa"))
-          .when(F.col("next_near"), F.col("_pb")).otherwise(F.col("_p")))
+    p2 = (F.when(both, F.least(pa, pb)).when(F.col("prev_near"), pa)
+          .when(F.col("next_near"), pb).otherwise(F.col("_p")))
     return df.withColumn("f2", f2.cast("long")).withColumn("p2", p2).drop(
-        "_fa", "_fb", "_pa", "_pb", "_p", "prev_gap_s", "next_gap_s", "prev_near", "next_near")
+        "_prev_flow", "_next_flow", "_prev__p", "_next__p", "_p",
+        "prev_gap_s", "next_gap_s", "prev_near", "next_near")
 
 
 def temporal_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

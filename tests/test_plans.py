@@ -60,3 +60,19 @@ def test_positions_are_consecutive_per_group(spark):
         n = 250 * (g + 1)
         assert [p for p, _ in got] == list(range(n))
         assert [v for _, v in got] == list(range(n - 1, -1, -1))
+
+
+def test_neighbors_stitched_across_ranges_equal_lag_lead(spark):
+    from pyspark.sql import Window
+
+    from tessera.operators.ordering import with_neighbors
+
+    # One hot key with most rows, so it is cut into several ranges, plus small keys.
+    rows = [(0, i, float(i) * 2) for i in range(3000)] + [(k, i, float(-i)) for k in (1, 2, 3) for i in range(7)]
+    df = spark.createDataFrame(rows, "k long, t long, v double").repartition(4)
+    got = {(r.k, r.t): (r._prev_v, r._next_v, r._has_prev, r._has_next)
+           for r in with_neighbors(df, "k", "t", ["v"], partitions=9).collect()}
+    w = Window.partitionBy("k").orderBy("t")
+    want = {(r.k, r.t): (r.p, r.n, r.p is not None, r.n is not None)
+            for r in df.select("k", "t", F.lag("v").over(w).alias("p"), F.lead("v").over(w).alias("n")).collect()}
+    assert got == want
