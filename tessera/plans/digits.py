@@ -40,6 +40,7 @@ def well_formed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def digits_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed 784-value labelled vectors written as a table; the rest quarantined with a reason."""
     good, bad = ingest_digits(read_digits(spark, data_dir))
     out = run_dir(spark, "digits_ingest")
     good.write.mode("errorifexists").partitionBy("split").parquet(out + "/vectors")
@@ -54,6 +55,7 @@ def split(df: DataFrame, name: str) -> DataFrame:
 # --------------------------------------------------------------------------- vector statistics
 
 def digit_dimension_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum, min, max and mean of each pixel position over the training vectors."""
     train = split(well_formed(spark, data_dir), "train")
     cells = train.select(F.posexplode("pixels").alias("position", "v"))
     return cells.groupBy(F.col("position").cast("int").alias("position")).agg(
@@ -61,6 +63,7 @@ def digit_dimension_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def digit_vector_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, sum, min and max of every stored vector, malformed ones included."""
     raw = read_digits(spark, data_dir)
     vals = F.filter("pixels", lambda x: x.isNotNull())
     has = F.size(vals) > 0
@@ -81,6 +84,7 @@ def reshape(c: str = "pixels", width: int = SIDE) -> Column:
 
 
 def digit_image_reshape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flat vector as a 28 x 28 row-major image."""
     return well_formed(spark, data_dir).select("vec_id", "label", reshape().alias("image"))
 
 
@@ -103,6 +107,7 @@ def vote(nn: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def digit_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four nearest training vectors of every test vector (Euclidean, ties by id)."""
     return neighbours(well_formed(spark, data_dir))
 
 
@@ -113,6 +118,7 @@ def knn_predictions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 
 def digit_knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label of each test vector by an unweighted vote of its four nearest neighbours."""
     return knn_predictions(spark, data_dir)[1]
 
 
@@ -141,18 +147,22 @@ def most_confused(conf: DataFrame) -> DataFrame:
 
 
 def knn_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and error rate of the nearest-neighbour vote."""
     return error_rate(digit_knn_classify(spark, data_dir))
 
 
 def knn_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test vectors by true and predicted label, all 100 cells."""
     return confusion(digit_knn_classify(spark, data_dir))
 
 
 def knn_most_confused_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label pair the nearest-neighbour vote confuses most, in either direction."""
     return most_confused(confusion(digit_knn_classify(spark, data_dir)))
 
 
 def misclassified_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbours of every wrongly classified test vector, for inspection."""
     nn, pred = knn_predictions(spark, data_dir)
     wrong = pred.where(F.col("prediction") != F.col("label"))
     return wrong.join(nn, "test_id").select(
@@ -190,6 +200,7 @@ def gaussian_nb(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def digit_gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian naive Bayes predictions for the test vectors."""
     digits = well_formed(spark, data_dir)
     return gaussian_nb(split(digits, "train"), split(digits, "test"))
 
@@ -233,11 +244,13 @@ def logistic(train: DataFrame, test: DataFrame, c: float = 1.0) -> DataFrame:
 
 
 def digit_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-vs-rest linear SVM predictions for the test vectors."""
     digits = well_formed(spark, data_dir)
     return linear_svm(split(digits, "train"), split(digits, "test"))
 
 
 def digit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-vs-rest L2 logistic regression predictions for the test vectors."""
     digits = well_formed(spark, data_dir)
     return logistic(split(digits, "train"), split(digits, "test"))
 

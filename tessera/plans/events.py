@@ -134,15 +134,18 @@ def event_box_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_box_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per box, its number of events of each of the six types over all years, zeros included."""
     return type_totals(read_events(spark, data_dir), read_trials(spark, data_dir))
 
 
 def event_dense_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full box x type x year (2003-2014) panel of event counts with zeros."""
     trials = read_trials(spark, data_dir)
     return dense_series(box_year_counts(read_events(spark, data_dir), trials), trials)
 
 
 def event_box_month_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per box with a month, events closed in that month of each year 2003-2014, zeros included."""
     return month_counts(read_events(spark, data_dir), read_trials(spark, data_dir))
 
 
@@ -191,6 +194,7 @@ def event_year_panel_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct events per closing-year string, for closing times that start with 20."""
     ev = read_events(spark, data_dir).select("event_id", "closed_tstamp").where(
         F.col("closed_tstamp").startswith("20"))
     return (distinct_events(ev)
@@ -199,6 +203,7 @@ def events_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_responders_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean responder count per event type as written, over finite counts only."""
     ev = read_events(spark, data_dir).select("event_id", "event_type", "number_of_responders").where(
         F.col("event_type").isNotNull() & finite("number_of_responders"))
     return distinct_events(ev).groupBy("event_type").agg(
@@ -211,6 +216,7 @@ def type_counts(events: DataFrame) -> DataFrame:
 
 
 def top_event_types(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The five most frequent event types with their counts (ties by name)."""
     counts = type_counts(read_events(spark, data_dir)).where(F.col("event_type").isNotNull())
     top = counts.orderBy(F.desc("n"), F.asc("event_type")).limit(k)
     # ``top`` holds at most k rows, so the unpartitioned window below is over k rows.
@@ -219,6 +225,7 @@ def top_event_types(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
 
 
 def event_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event type's share of all distinct events, events without a type in the denominator."""
     counts = type_counts(read_events(spark, data_dir))
     # One row per distinct type value: the window total runs over that small table.
     total = F.sum("n").over(Window.partitionBy())
@@ -228,6 +235,7 @@ def event_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_geo_extent(spark: SparkSession, data_dir: str, pad: float = 0.5) -> DataFrame:
+    """Centroid and half-degree padded bounding box of event locations per type, for map framing."""
     ev = read_events(spark, data_dir).select("event_id", "event_type", "latitude", "longitude").where(
         F.col("event_type").isin(*EVENT_TYPES) & present("latitude") & present("longitude"))
     return distinct_events(ev).groupBy("event_type").agg(
@@ -242,6 +250,7 @@ def event_geo_extent(spark: SparkSession, data_dir: str, pad: float = 0.5) -> Da
 
 
 def event_density_grid(spark: SparkSession, data_dir: str, cells_per_degree: int = 10) -> DataFrame:
+    """Event counts on a 0.1-degree grid, the table behind a density map."""
     ev = read_events(spark, data_dir).select("event_id", "latitude", "longitude").where(
         present("latitude") & present("longitude"))
     k = F.lit(cells_per_degree).cast("decimal(38,18)")
@@ -266,6 +275,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def event_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type and number of present (non-null, non-NaN) values of every raw event column."""
     return column_profile(read_events(spark, data_dir))
 
 

@@ -66,14 +66,17 @@ def pooled_rmse(rmse: DataFrame, periods: int = 12) -> DataFrame:
 
 
 def trend_ridge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per box and type, the 2014 count forecast by a ridge line on year (alpha 1)."""
     return trend_forecast(yearly_panel(spark, data_dir)).select(*SERIES, "forecast", "actual")
 
 
 def adaptive_ridge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per box and type, ridge trend forecast whose penalty depends on how many years saw events; clamped at 0."""
     return adaptive_forecast(yearly_panel(spark, data_dir)).select(*SERIES, "alpha", "forecast", "actual")
 
 
 def forecast_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adaptive ridge forecast, actual 2014 count and squared error per box and type."""
     return residuals(adaptive_forecast(yearly_panel(spark, data_dir)))
 
 
@@ -89,6 +92,7 @@ def forecast_rmse_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_pooled_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root of the mean squared per-type RMSE of the adaptive forecast, and that per month."""
     return pooled_rmse(rmse_by_type(residuals(adaptive_forecast(yearly_panel(spark, data_dir)))))
 
 
@@ -142,6 +146,7 @@ def cross_correlation(df: DataFrame, group: str, index: str, a: str, b: str, blo
 
 
 def forecast_cross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-correlation of adaptive forecasts and actual counts over boxes, at every lag, per type."""
     trials = with_position(read_trials(spark, data_dir).select("trial_id"), ["trial_id"], name="_i")
     fc = adaptive_forecast(yearly_panel(spark, data_dir)).join(trials, "trial_id")
     return cross_correlation(fc, "event_type", "_i", "forecast", "actual").select(
@@ -160,6 +165,7 @@ def assign_zones(trials: DataFrame, lanes: DataFrame) -> DataFrame:
 
 
 def trial_zone_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each box's zone: that of the lane with the smallest id inside it; boxes without a lane drop out."""
     return assign_zones(read_trials(spark, data_dir), read_lanes(spark, data_dir)).select(
         "trial_id", "lane_id", "zone_id")
 
@@ -181,10 +187,12 @@ def zone_covariates(readings: DataFrame, monthly: bool = False) -> DataFrame:
 
 
 def zone_yearly_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean flow, speed and occupancy per zone and year, the yearly forecast covariates."""
     return zone_covariates(read_readings(spark, data_dir))
 
 
 def zone_monthly_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean flow, speed and occupancy per zone, year and month, the monthly forecast covariates."""
     return zone_covariates(read_readings(spark, data_dir), monthly=True)
 
 
@@ -199,6 +207,7 @@ def pad_with_mean(yearly: DataFrame, years=(2015, 2016)) -> DataFrame:
 
 
 def covariates_mean_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly zone covariates extended to 2015 and 2016 with each zone's column means."""
     return pad_with_mean(zone_covariates(read_readings(spark, data_dir)))
 
 
@@ -219,6 +228,7 @@ def carry_season(monthly: DataFrame, periods=((2015, 12), (2016, 6))) -> DataFra
 
 
 def covariates_season_carry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly zone covariates with 2015 and early 2016 copied from each zone's last full year."""
     return carry_season(zone_covariates(read_readings(spark, data_dir), monthly=True))
 
 
@@ -241,6 +251,7 @@ def covariate_forecasts(spark: SparkSession, data_dir: str, alpha: float = 1.0)
 
 
 def covariate_ridge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per box and type, ridge forecast of 2014 on year and the zone's yearly covariates (alpha 1)."""
     return covariate_forecasts(spark, data_dir)
 
 
@@ -256,6 +267,7 @@ def covariate_forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_nonnegative_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every covariate ridge forecast of a type is non-negative, and how many are not."""
     fc = covariate_forecasts(spark, data_dir)
     return fc.groupBy("event_type").agg(
         F.bool_and(F.col("forecast") >= 0).alias("all_nonnegative"),
@@ -263,6 +275,7 @@ def forecast_nonnegative_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_covariate_ridge_forecast(spark: SparkSession, data_dir: str, alpha: float = 30.0) -> DataFrame:
+    """Per box and type, ridge forecast of the box's month in 2014 on year and monthly covariates (alpha 30)."""
     trials = read_trials(spark, data_dir)
     zones = assign_zones(trials, read_lanes(spark, data_dir))
     panel = month_counts(read_events(spark, data_dir), trials, TRAIN[0], TARGET)
@@ -281,4 +294,5 @@ def tree_forecast(spark: SparkSession, data_dir: str, max_depth: int = 8) -> Dat
 
 
 def tree_forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout RMSE per event type of the per-series classification-tree forecast."""
     return rmse_by_type(tree_forecast(spark, data_dir))

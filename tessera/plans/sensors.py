@@ -82,6 +82,7 @@ def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, distinct readings split into incomplete, plausible and implausible."""
     r = readings_table(spark, data_dir)
     return r.groupBy("zone_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -91,6 +92,7 @@ def reading_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading cells whose flow is missing, with whether the confidence is missing too."""
     r = readings_table(spark, data_dir).where(~present("flow"))
     return r.select("zone_id", "lane_id", "measurement_start", (~present("prob")).alias("prob_missing"))
 
@@ -103,6 +105,7 @@ def top_roads_by_lanes(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 
 def lane_reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per inventory lane, the first and last reading, reading count and missing flows."""
     r = readings_table(spark, data_dir)
     per_lane = r.groupBy("lane_id").agg(
         F.min("measurement_start").alias("first_start"), F.max("measurement_start").alias("last_start"),
@@ -160,11 +163,13 @@ def reading_probabilities(readings: DataFrame, width: float = 10.0, upper: float
 
 
 def reading_chi2_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-square style deviation of each plausible reading from its zone's mean measures."""
     s = chi2_scores(read_readings(spark, data_dir)).where("valid")
     return s.select("zone_id", "lane_id", "measurement_start", "score")
 
 
 def reading_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the zone's plausible readings in a reading's score bin; implausible readings get 0."""
     p = reading_probabilities(read_readings(spark, data_dir))
     return p.select("zone_id", "lane_id", "measurement_start", "valid", "score", "probability")
 
@@ -180,6 +185,7 @@ def sample_for_review(probabilities: DataFrame, every: int = 100) -> DataFrame:
 
 
 def plausibility_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 100th complete reading per zone, implausible first, for manual review."""
     return sample_for_review(reading_probabilities(read_readings(spark, data_dir)))
 
 
@@ -200,6 +206,7 @@ def reading_plausibility_scores(spark: SparkSession, data_dir: str) -> DataFrame
 # --------------------------------------------------------------------------- profiles and bins
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean speed, flow and occupancy per hour of day over all readings."""
     r = readings_table(spark, data_dir)
     return r.groupBy(hour_after_t("measurement_start").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -213,6 +220,7 @@ def _bin_grid(spark: SparkSession, edges: dict[str, tuple[float, float, int]]) -
 
 
 def measurement_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of readings per right-closed width-20 bin of flow, speed and occupancy, empty bins included."""
     r = readings_table(spark, data_dir)
     tagged = r.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), right_closed_bin(m, lo, w, n).alias("_k"))
@@ -231,6 +239,7 @@ def _speed_bins(r: DataFrame) -> DataFrame:
 
 
 def speed_binned_flow_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and mean flow per width-20 speed bin: the speed-flow relation."""
     per_bin = _speed_bins(readings_table(spark, data_dir)).groupBy("_k").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.when(present("flow"), F.col("flow"))).alias("mean_flow"))
     grid = _bin_grid(spark, {"speed": SPEED_BINS})
@@ -239,6 +248,7 @@ def speed_binned_flow_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speed_binned_damped_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupancy sum over (count + 1) per width-20 speed bin."""
     occ = F.when(present("occupancy"), F.col("occupancy"))
     per_bin = _speed_bins(readings_table(spark, data_dir)).groupBy("_k").agg(
         (F.coalesce(F.sum(occ), F.lit(0.0)) / (F.count(occ) + 1)).alias("value"))
@@ -248,6 +258,7 @@ def speed_binned_damped_occupancy(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def speed_normal_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading's speed density under a normal fitted to all speeds."""
     r = readings_table(spark, data_dir).where(present("speed"))
     fit = r.agg(F.avg("speed").alias("_mu"), F.stddev_pop("speed").alias("_sigma")).withColumn("_one", F.lit(1))
     z = (F.col("speed") - F.col("_mu"))
@@ -257,6 +268,7 @@ def speed_normal_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measurement_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, min, exact quartiles and max of each measure."""
     r = readings_table(spark, data_dir)
     long = r.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])).alias("_m")
@@ -322,6 +334,7 @@ def impute(readings: DataFrame) -> DataFrame:
 
 
 def flow_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing flows filled from the other lanes of the same time, weighted by confidence; confidences filled by their mean."""
     return impute(read_readings(spark, data_dir))
 
 
@@ -335,6 +348,7 @@ def with_cross_lane_confidence(imputed: DataFrame, lanes: DataFrame) -> DataFram
 
 
 def cross_lane_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confidence of the cross-lane estimate: mean imputed confidence of the other lanes at that time."""
     imputed = impute(read_readings(spark, data_dir))
     out = with_cross_lane_confidence(imputed, zone_lanes(imputed))
     return out.select("zone_id", "lane_id", "measurement_start", "p1")
@@ -357,6 +371,7 @@ def lane_gaps(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 
 def neighbor_gap_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps to the previous and next reading of the same lane and whether each is under ten minutes."""
     r = readings_table(spark, data_dir).select("lane_id", "measurement_start")
     return lane_gaps(r).select("lane_id", "measurement_start", F.col("prev_gap_s").cast("long"),
                                F.col("next_gap_s").cast("long"), "prev_near", "next_near")
@@ -379,6 +394,7 @@ def with_temporal_estimate(imputed: DataFrame) -> DataFrame:
 
 
 def temporal_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow and confidence estimated from the lane's near previous and next readings."""
     out = with_temporal_estimate(impute(read_readings(spark, data_dir)))
     return out.select("zone_id", "lane_id", "measurement_start", "f2", "p2")
 
@@ -391,6 +407,7 @@ def cross_lane_fit(imputed: DataFrame, lanes: DataFrame) -> DataFrame:
 
 
 def cross_lane_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading's flow estimated by least squares on the zone's other lanes, rounded up."""
     imputed = impute(read_readings(spark, data_dir))
     return cross_lane_fit(imputed, zone_lanes(imputed)).select("zone_id", "lane_id", "measurement_start", "f1")
 
@@ -421,6 +438,7 @@ def blend(imputed: DataFrame) -> DataFrame:
 
 
 def flow_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confidence-weighted blend of cross-lane, temporal and own estimates, rounded up."""
     out = blend(impute(read_readings(spark, data_dir)))
     return out.select("zone_id", "lane_id", "measurement_start", "blended")
 

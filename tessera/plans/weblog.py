@@ -82,19 +82,23 @@ def hourly_users(log: DataFrame, day: str = DAY) -> DataFrame:
 
 
 def weblog_hourly_traffic(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
+    """Requests and bytes per hour of one day of the log."""
     return hourly_traffic(read_access_log(spark, data_dir), day)
 
 
 def weblog_hourly_users(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
+    """Distinct clients per hour of one day of the log."""
     return hourly_users(read_access_log(spark, data_dir), day)
 
 
 def weblog_status_count(spark: SparkSession, data_dir: str, day: str = DAY, code: int = 404) -> DataFrame:
+    """Requests with one response code on one day."""
     log = read_access_log(spark, data_dir)
     return log.agg(F.count_if((F.col("log_date") == day) & (F.col("response_code") == code)).alias("n"))
 
 
 def weblog_users_traffic_corr(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
+    """Pearson correlation across one day's hours between distinct users and bytes."""
     log = read_access_log(spark, data_dir)
     hours = hourly_traffic(log, day).join(hourly_users(log, day), "hour").where(F.col("bytes").isNotNull())
     ok = (F.count(F.lit(1)) >= 2) & (F.var_pop("users") > 0) & (F.var_pop("bytes") > 0)

@@ -87,14 +87,17 @@ def wiki_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def wiki_link_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per wiki link occurrence with normalised source and target titles."""
     return extract_links(parse_pages(read_wiki(spark, data_dir)))
 
 
 def wiki_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct links between existing pages, without self-links."""
     return wiki_graph(spark, data_dir)[1]
 
 
 def wiki_node_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of nodes of the link graph (distinct normalised titles), the N of the ranking."""
     nodes, _ = wiki_graph(spark, data_dir)
     return nodes.agg(F.count(F.lit(1)).alias("n_nodes"))
 
@@ -151,11 +154,13 @@ def pagerank_ranks(nodes: DataFrame, edges: DataFrame, steps: int = STEPS, dampi
 
 
 def pagerank_first_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks after one damped step from uniform ranks."""
     history, _ = pagerank_ranks(*wiki_graph(spark, data_dir), steps=1)
     return history[1]
 
 
 def wiki_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks after exactly eight damped steps; sink rank is not redistributed."""
     history, _ = pagerank_ranks(*wiki_graph(spark, data_dir))
     return history[STEPS]
 

@@ -126,12 +126,15 @@ def _locations(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def events_stream_box_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box counts maintained by a restartable stream over the event table."""
     return stream_box_counts(spark, data_dir, *_locations(spark, "events_stream_box_counts"))
 
 
 def readings_stream_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly reading profile maintained by a restartable stream, repeats counted once."""
     return stream_hourly_profile(spark, data_dir, *_locations(spark, "readings_stream_hourly_profile"))
 
 
 def weblog_stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and bytes per day and hour maintained by a restartable stream, late lines included."""
     return stream_hourly_traffic(spark, data_dir, *_locations(spark, "weblog_stream_hourly_traffic"))
