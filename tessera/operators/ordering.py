@@ -67,7 +67,7 @@ def with_neighbors(df: DataFrame, key: str, order: str, cols: list[str],
     """Adds the previous and next row's values of ``cols`` within ``key`` by ``order``.
 
     Output columns: ``_prev_<c>``, ``_next_<c>`` and the flags ``_has_prev``,
-    ``_has_next``. ``(key, order)`` must be unique. Rows are range-partitioned on
+    ``_has_next``. ``(key, order)`` must be unique and ``order`` non-null. Rows are range-partitioned on
     ``(key, order)``, so a key with a very long history is split over several ranges;
     lag/lead run inside each range and the first and last row of every range are
     stitched to the neighbouring ranges through a small boundary table (one row per
@@ -80,12 +80,13 @@ def with_neighbors(df: DataFrame, key: str, order: str, cols: list[str],
               .withColumn("_range", F.spark_partition_id())
               .checkpoint(eager=True))
     w = Window.partitionBy("_range", key).orderBy(order)
+    # ``order`` is never null within a key, so the last row of a range is the one without a lead.
     local = (ranged.withColumn("_rn", F.row_number().over(w))
-             .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy("_range", key))))
+             .withColumn("_is_last", F.lead(order).over(w).isNull()))
     for c in cols:
         local = local.withColumn(f"_in_prev_{c}", F.lag(c).over(w)).withColumn(f"_in_next_{c}", F.lead(c).over(w))
     firsts = local.where(F.col("_rn") == 1).select("_range", key, *[F.col(c).alias(f"_first_{c}") for c in cols])
-    lasts = local.where(F.col("_rn") == F.col("_cnt")).select(
+    lasts = local.where(F.col("_is_last")).select(
         "_range", key, *[F.col(c).alias(f"_last_{c}") for c in cols])
     across = Window.partitionBy(key).orderBy("_range")
     bounds = firsts.join(lasts, ["_range", key]).select(
@@ -95,12 +96,12 @@ def with_neighbors(df: DataFrame, key: str, order: str, cols: list[str],
         *[F.lag(f"_last_{c}").over(across).alias(f"_b_prev_{c}") for c in cols],
         *[F.lead(f"_first_{c}").over(across).alias(f"_b_next_{c}") for c in cols])
     out = local.join(bounds, ["_range", key])
-    first, last = F.col("_rn") == 1, F.col("_rn") == F.col("_cnt")
+    first, last = F.col("_rn") == 1, F.col("_is_last")
     out = (out.withColumn("_has_prev", F.when(first, F.col("_b_has_prev")).otherwise(F.lit(True)))
            .withColumn("_has_next", F.when(last, F.col("_b_has_next")).otherwise(F.lit(True))))
     for c in cols:
         out = (out.withColumn(f"_prev_{c}", F.when(first, F.col(f"_b_prev_{c}")).otherwise(F.col(f"_in_prev_{c}")))
                .withColumn(f"_next_{c}", F.when(last, F.col(f"_b_next_{c}")).otherwise(F.col(f"_in_next_{c}"))))
-    helpers = ["_range", "_rn", "_cnt", "_b_has_prev", "_b_has_next"]
+    helpers = ["_range", "_rn", "_is_last", "_b_has_prev", "_b_has_next"]
     helpers += [f"{p}{c}" for c in cols for p in ("_in_prev_", "_in_next_", "_b_prev_", "_b_next_")]
     return out.drop(*helpers)
