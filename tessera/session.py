@@ -23,26 +23,31 @@ def _warehouse_root(spark: SparkSession) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Reliable checkpoint folder of the session.
 
-    Uses the folder configured on the cluster. Only when the session has none (local
-    runs) is one set, under the warehouse folder.
+    Uses the folder that ``spark.checkpoint.dir`` names. Only a local session without one
+    gets a folder under the warehouse; on a cluster, where each executor would write to its
+    own disk, a missing setting is an error.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    sc.setCheckpointDir(_warehouse_root(spark) + "/_checkpoints")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_folder(spark) + "/_checkpoints")
     return sc.getCheckpointDir()
 
 
+def _local_folder(spark: SparkSession) -> str:
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return _warehouse_root(spark)
+
+
 def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    cp = spark.sparkContext.getCheckpointDir()
+    cp = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if cp:
         # The checkpoint folder has a per-application uuid leaf; keep outputs beside it.
         return cp.rstrip("/").rsplit("/", 1)[0] + "/tessera_output"
-    return _warehouse_root(spark) + "/tessera_output"
+    return _local_folder(spark) + "/tessera_output"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
