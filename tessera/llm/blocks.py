@@ -100,11 +100,12 @@ def block_of(table: pa.Table) -> int:
 
 
 def over_batches(function: Callable[[pa.RecordBatch], pa.Table]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For ``mapInArrow``: apply ``function`` to each batch."""
+    """For ``mapInArrow``: apply ``function`` to slices of about a block's size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield from function(batch).to_batches()
+            rows = max(1, batch.num_rows * BLOCK_BYTES // max(batch.nbytes, 1))
+            for at in range(0, batch.num_rows, rows):
+                yield from function(batch.slice(at, rows)).to_batches()
 
     return run
