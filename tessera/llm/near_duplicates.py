@@ -33,8 +33,9 @@ _PREFERENCE = np.argsort(np.random.default_rng(20).random((BINS, BINS)), axis=1)
 np.fill_diagonal(_PREFERENCE, -1)
 
 
-def shingle_sets(texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    """Sorted distinct hashes of each text's five-word shingles; a shorter text is one shingle."""
+def shingles(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of each text's five-word shingles, in order, and their texts' row
+    numbers; a shorter text is one shingle."""
     words = split_words(texts, lower=True)
     row = words.row
     hashes, at = window_hashes(words, SHINGLE)
@@ -48,14 +49,20 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     order = np.lexsort((hashes, row))
     hashes, row = hashes[order], row[order]
     new = np.r_[True, (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])][:len(hashes)]
-    return np.split(hashes[new], np.searchsorted(row[new], np.arange(1, len(counts)))) if len(counts) else []
+    return hashes[new], row[new]
+
+
+def shingle_sets(texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """An array of distinct shingle hashes for each text."""
+    hashes, row = shingles(texts)
+    return np.split(hashes, np.searchsorted(row, np.arange(1, len(texts)))) if len(texts) else []
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(hashes: np.ndarray) -> np.ndarray:
     """One byte for each bin of a set that isn't empty."""
-    bins = ((shingles >> np.uint64(32)) * np.uint64(BINS) >> np.uint64(32)).astype(np.int64)
+    bins = ((hashes >> np.uint64(32)) * np.uint64(BINS) >> np.uint64(32)).astype(np.int64)
     first = np.flatnonzero(np.r_[True, bins[1:] != bins[:-1]])  # hashes are sorted, so bins are too
-    least = mix(shingles[first])
+    least = mix(hashes[first])
     return (least[_PREFERENCE[:, bins[first]].argmin(axis=1)] if len(first) < BINS else least).astype(np.uint8)
 
 
@@ -77,7 +84,7 @@ def _bands(batch: pa.RecordBatch) -> pa.Table:
     return pa.table({"bucket": pa.array(wide.reshape(-1).view(np.int64)), "doc": pa.array(np.repeat(batch["doc"].to_numpy(), BANDS))})
 
 
-def _alike(a: np.ndarray, b: np.ndarray) -> bool:
+def alike(a: np.ndarray, b: np.ndarray) -> bool:
     both = np.concatenate([a, b])
     both.sort()
     common = int((both[1:] == both[:-1]).sum())
@@ -95,7 +102,7 @@ def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         ids, sets = table["doc_id"].to_pylist(), shingle_sets(table["text"])
         centre = table["a"][0].as_py()
         middle = sets[ids.index(centre)]
-        linked = [i for i, s in zip(ids, sets, strict=True) if i != centre and _alike(middle, s)]
+        linked = [i for i, s in zip(ids, sets, strict=True) if i != centre and alike(middle, s)]
         return pa.table({"a": pa.array([centre] * len(linked), pa.int64()), "b": pa.array(linked, pa.int64())})
 
     return members.union(centres).join(docs, "doc_id").groupBy("a", "part").applyInArrow(test, "a long, b long")
