@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_SIGN = np.array([code < 128 and not chr(code).isalnum() for code in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _TAIL = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
@@ -59,12 +60,13 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
-def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = False, breaks: bytes = b"") -> Words:
-    """All words of all rows. ``lower`` maps A-Z to a-z first."""
+def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = False, letters: bool = False) -> Words:
+    """All words of all rows. ``lower`` maps A-Z to a-z first; with ``letters``, ASCII signs
+    part words as white space does."""
     data, at = text_bytes(column)
     if lower:
         data = _LOWER[data]
-    inside = ~_SPACE[data]
+    inside = ~(_SIGN if letters else _SPACE)[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -75,10 +77,23 @@ def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = False, breaks:
     return Words(_hash_spans(data, start, end), start, end, np.searchsorted(start, at), data)
 
 
+def plain_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``text_bytes``, with A-Z lower-cased and each run of white space as one blank."""
+    data, at = text_bytes(column)
+    space = _SPACE[data]
+    kept = ~space
+    kept[1:] |= ~space[:-1]
+    return np.where(space, np.uint8(32), _LOWER[data])[kept], np.r_[0, np.cumsum(kept)][at]
+
+
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one integer; zeros follow the end."""
+    return np.ndarray(len(data) + 1, np.dtype("<u8"), np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+
+
 def _hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, eight bytes at a time for all spans together."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(data) + 1, np.dtype("<u8"), padded, strides=(1,))
+    eights = eight_bytes(data)
     length = end - start
     out = length.astype(np.uint64)
     left, at = np.arange(len(start)), 0
