@@ -10,6 +10,7 @@ incomplete stretch is cut into sequences whose lengths are powers of two.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Callable
 
 import numpy as np
@@ -188,12 +189,13 @@ def pack_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     return dealt.groupBy("block").applyInArrow(pack, PIECES)
 
 
-def read_tokenizer(folder: str, name: str = "word_bpe_49k.json") -> str:
-    with open(f"{folder}/{name}", encoding="utf-8") as file:
+def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """The text of a tokenizer file in ``folder``, or in the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str) -> DataFrame:
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed, with a CRC-32 in place of each piece's ids."""
     pieces = pack_documents(spark.read.parquet(table_path(data_dir, "documents")), read_tokenizer(tokenizer_dir))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
