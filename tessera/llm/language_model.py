@@ -1,10 +1,10 @@
 """Score documents with a smoothed n-gram model held as a weighted backoff automaton.
 
 The corpus-wide n-gram counts are never gathered in one place: each block of documents gets
-the counts of the n-grams that occur in it, builds the part of the automaton it can reach,
-and walks its documents through it. Contexts are states. An arc carries the log-probability
-of a word after its context; a failure arc leads to the next shorter context and carries
-the weight left for words not seen after the longer one (absolute discounting).
+the counts of the n-grams that occur in it, which are the part of the automaton it can reach,
+and takes its documents through it from left to right. Contexts are states. An arc carries the
+log-probability of a word after its context; a failure arc leads to the next shorter context
+and carries the weight left for words not seen after the longer one.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tessera.llm.words import mix, split_words
 from tessera.session import table_path
 
 ORDER = 2
-DISCOUNT = 0.9
+LEFT, FALL = 0.9, 0.1  # a context seen c times leaves 0.9 / c^0.1 to the next shorter one
 ADDED = 0.1  # count added to each word of the base distribution, and to the unknown word
 END = np.uint64(0x2545F4914F6CDD1D)
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -46,91 +46,40 @@ def _grams(tokens: np.ndarray, first: np.ndarray, order: int) -> tuple[np.ndarra
 
 
 class _Level:
-    """The distinct n-grams of one length in a block. ``values`` has the training count and
-    the number of different words that follow in training."""
+    """The distinct n-grams of one length in a block and their training counts."""
 
-    def __init__(self, table: pa.Table, tokens: np.ndarray, first: np.ndarray, order: int, longer: _Level | None):
-        self.grams, self.at = _grams(tokens, first, order)
+    def __init__(self, table: pa.Table, tokens: np.ndarray, first: np.ndarray, order: int):
+        grams, self.at = _grams(tokens, first, order)
         learnt = np.repeat(~table["held_out"].to_numpy(), np.diff(first))[self.at]
-        self.keys, self.values = blocks.distinct(self.grams, np.column_stack([learnt, np.zeros(len(learnt))]), np.add)
+        self.keys, self.counts = blocks.distinct(grams, learnt.astype(np.int64), np.add)
         self.index = np.full(len(tokens), -1)
-        self.index[self.at] = np.searchsorted(self.keys, self.grams)
-        self.own = self.values[:, 0].copy() if len(self.keys) else np.zeros(0)
-        if longer is not None and len(longer.keys):
-            # A following word counts once in the corpus: each block adds its share of the longer n-gram.
-            context = self.index[longer.some - 1]
-            share = longer.own / np.maximum(longer.values[:, 0], 1)
-            self.values[:, 1] = np.bincount(context, share, len(self.keys))
-
-    @property
-    def some(self) -> np.ndarray:
-        """One position of each distinct n-gram."""
-        out = np.zeros(len(self.keys), np.int64)
-        out[self.index[self.at]] = self.at
-        return out
-
-    def learn(self, replies: pa.Table) -> None:
-        if len(self.keys):
-            self.values = blocks.apply_news(self.keys, self.values, replies, np.float64, 2)
-
-
-def _levels(table: pa.Table, replies: pa.Table, order: int, lowest: int) -> tuple[np.ndarray, np.ndarray, list[_Level]]:
-    tokens, first = _tokens(table["text"])
-    levels: list[_Level] = []
-    for k in range(order, lowest - 1, -1):
-        levels.append(_Level(table, tokens, first, k, levels[-1] if levels else None))
-        levels[-1].learn(replies.filter(pa.compute.equal(replies["level"], k)))
-    return tokens, first, levels[::-1]
-
-
-def _automaton(levels: list[_Level], train_tokens: float, vocabulary: float, discount: float):
-    """Arcs as dictionaries from ``state * words + word`` to weight and next state, and each
-    state's failure weight and next state. State 0 is the empty context."""
-    words = len(levels[0].keys)
-    ends = levels[0].keys == _grams(np.array([END]), np.array([0, 1]), 1)[0][0]
-    shorter_p, shorter_state = None, None
-    arc_p: dict[int, float] = {}
-    arc_to: dict[int, int] = {}
-    fail_p, fail_to = [np.zeros(1)], [np.zeros(1, np.int64)]
-    used = 1
-    for k, level in enumerate(levels, 1):
-        at, count, follow = level.some, level.values[:, 0], level.values[:, 1]
-        word = levels[0].index[at]
-        if k == 1:
-            p, back = (count + ADDED) / (train_tokens + ADDED * (vocabulary + 1)), np.zeros(len(at), np.int64)
-            source, known = np.zeros(len(at), np.int64), np.ones(len(at), bool)
-        else:
-            below = levels[k - 2]
-            context, suffix = below.index[at - 1], below.index[at]
-            total = np.maximum(below.values[context, 0], 1)
-            p = np.maximum(count - discount, 0) / total + discount * below.values[context, 1] / total * shorter_p[suffix]
-            source, back, known = shorter_state[context], shorter_state[suffix], count > 0
-        state = back.copy()
-        if k < len(levels):
-            new = (count > 0) & ~ends[word]
-            state[new] = used + np.arange(new.sum())
-            used += int(new.sum())
-            fail_p.append(np.log10(np.maximum(discount * follow[new] / count[new], 1e-300)))
-            fail_to.append(back[new])
-        arcs = (source * words + word)[known].tolist()
-        arc_p.update(zip(arcs, np.log10(np.maximum(p[known], 1e-300)).tolist(), strict=True))
-        arc_to.update(zip(arcs, state[known].tolist(), strict=True))
-        shorter_p, shorter_state = p, state
-    return words, arc_p, arc_to, np.concatenate(fail_p).tolist(), np.concatenate(fail_to).tolist()
-
-
-def _walk(text: list[int], words: int, arc_p: dict, arc_to: dict, fail_p: list, fail_to: list) -> float:
-    """Log-probability of one text: a single pass that carries the state."""
-    state, score = 0, 0.0
-    for word in text:
-        arc = state * words + word
-        while arc not in arc_p:
-            score += fail_p[state]
-            state = fail_to[state]
-            arc = state * words + word
-        score += arc_p[arc]
-        state = arc_to[arc]
-    return score
+        self.index[self.at] = np.searchsorted(self.keys, grams)
+
+
+def _failure_weight(count: np.ndarray) -> np.ndarray:
+    """What a context leaves to the next shorter one; less, the more often it was seen."""
+    return LEFT * np.maximum(count, 1.0) ** -FALL
+
+
+def _steps(levels: list[_Level], train_tokens: float, vocabulary: float) -> np.ndarray:
+    """The automaton's log-probability for each token.
+
+    The state before a token is the longest known context that ends there. If it has an arc
+    for the token, that arc's weight counts; if not, the failure arc's weight and what the
+    shorter context gives. As a state depends on the last words alone, each level of
+    contexts takes this step for all tokens of the block at once.
+    """
+    base = levels[0]
+    chance = ((base.counts + ADDED) / (train_tokens + ADDED * (vocabulary + 1)))[base.index]
+    step = np.log10(chance)
+    for level, below in zip(levels[1:], levels, strict=False):
+        at = level.at
+        seen, context = level.counts[level.index[at]], below.counts[below.index[at - 1]]
+        left = _failure_weight(context)
+        arc = (1 - left) * seen / np.maximum(context, 1) + left * chance[at]
+        step[at] = np.where(seen > 0, np.log10(arc), np.where(context > 0, np.log10(left), 0) + step[at])
+        chance[at] = np.where(context > 0, arc, chance[at])
+    return step
 
 
 def _training_size(docs: DataFrame, parts: int) -> tuple[int, int]:
@@ -149,7 +98,7 @@ def _training_size(docs: DataFrame, parts: int) -> tuple[int, int]:
     return sums[0] or 0, sums[1] or 0
 
 
-def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER, discount: float = DISCOUNT) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
     """Score each text by an n-gram model learnt from the rows where ``held_out`` is not true.
 
     Tokens are the lower-cased words of a text and one end. ``score`` is the model's log10
@@ -164,34 +113,33 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER, disco
     dealt = blocks.in_blocks(docs, n)
     train_tokens, vocabulary = _training_size(docs, n)
 
-    def ask(level: int):
-        def run(table: pa.Table, replies: pa.Table) -> pa.Table:
-            if not table.num_rows:
-                return blocks.send(0, n, np.zeros(0, np.uint64), np.zeros((0, 2)))
-            lowest = _levels(table, replies, order, level)[2][0]
-            return blocks.send(blocks.block_of(table), n, lowest.keys, lowest.values)
+    def levels_of(table: pa.Table) -> tuple[np.ndarray, list[_Level]]:
+        tokens, first = _tokens(table["text"])
+        return first, [_Level(table, tokens, first, k) for k in range(1, order + 1)]
 
-        return run
+    def ask(table: pa.Table) -> pa.Table:
+        sent = [blocks.send(blocks.block_of(table), n, level.keys, level.counts) for level in levels_of(table)[1]]
+        return pa.concat_tables(sent)
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
-        tokens, first, levels = _levels(table, replies, order, 1)
-        counts = levels[0].values[levels[0].index, 0]
-        base = np.log10((counts + ADDED) / (train_tokens + ADDED * (vocabulary + 1)))
-        automaton = _automaton(levels, train_tokens, vocabulary, discount)
-        text = levels[0].index
+        first, levels = levels_of(table)
+        keys, counts = blocks.unpack(replies["keys"], np.uint64), blocks.unpack(replies["values"], np.int64)
+        for level in levels:
+            at = np.minimum(np.searchsorted(level.keys, keys), max(len(level.keys) - 1, 0))
+            mine = level.keys[at] == keys if len(level.keys) else np.zeros(len(keys), bool)
+            level.counts[at[mine]] = counts[mine]
+        known = levels[0].counts[levels[0].index]
+        base = np.log10((known + ADDED) / (train_tokens + ADDED * (vocabulary + 1)))
         return pa.table({
             "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": pa.array(np.diff(first)),
-            "n_known": pa.array(np.add.reduceat(counts > 0, first[:-1], dtype=np.int64)),
+            "n_known": pa.array(np.add.reduceat(known > 0, first[:-1], dtype=np.int64)),
             "train_tokens": pa.array(np.full(table.num_rows, train_tokens)),
             "base_score": pa.array(np.add.reduceat(base, first[:-1])),
-            "score": pa.array([_walk(text[a:b].tolist(), *automaton) for a, b in zip(first, first[1:])], pa.float64()),
+            "score": pa.array(np.add.reduceat(_steps(levels, train_tokens, vocabulary), first[:-1])),
         })
 
-    replies = docs.sparkSession.createDataFrame([], blocks.REPLY + ", level int")
-    for level in range(order, 0, -1):
-        sent = dealt.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(ask(level), blocks.REPLY)
-        replies = replies.union(blocks.settle(sent, n, np.add, np.float64, 2).withColumn("level", F.lit(level)))
-    return dealt.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, SCORES)
+    counts = blocks.settle(dealt.groupBy("block").applyInArrow(ask, blocks.REPLY), n, np.add, np.int64)
+    return dealt.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, SCORES)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.language_model import DISCOUNT, score_documents
+from tessera.llm.language_model import FALL, LEFT, score_documents
 
 SCHEMA = "doc_id long, text string, held_out string"
 
@@ -15,7 +15,7 @@ def tokens(text):
 
 
 def brute_force(rows, order):
-    grams, follow = Counter(), defaultdict(set)
+    grams = Counter()
     for doc, text, _ in rows:
         if doc % 5:
             t = tokens(text)
@@ -23,7 +23,6 @@ def brute_force(rows, order):
                 for i in range(len(t) - k + 1):
                     g = tuple(t[i:i + k])
                     grams[g] += 1
-                    follow[g[:-1]].add(g[-1])
     known = [g for g in grams if len(g) == 1]
     total = sum(grams[g] for g in known)
 
@@ -33,7 +32,8 @@ def brute_force(rows, order):
         lower = p(context[1:], word)
         if not grams[context]:
             return lower
-        return (max(grams[(*context, word)] - DISCOUNT, 0) + DISCOUNT * len(follow[context]) * lower) / grams[context]
+        left = LEFT * grams[context] ** -FALL
+        return (1 - left) * grams[(*context, word)] / grams[context] + left * lower
 
     out = {}
     for doc, text, _ in rows:
