@@ -55,6 +55,11 @@ def every_nth(df: DataFrame, order: list[str | Column], n: int, group: list[str]
     return with_position(df, order, group, name).where(F.col(name) % n == 0)
 
 
+def slice_rows(df: DataFrame, order: list[str | Column], start: int, stop: int, name: str = "position") -> DataFrame:
+    """Rows numbered ``start`` to ``stop - 1`` by ``order``, with their number."""
+    return with_position(df, order, name=name).where(F.col(name).between(start, stop - 1))
+
+
 def top_k(df: DataFrame, order: list[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """First k rows by ``order`` with a 1-based rank (a top-k report: the limit is the feature)."""
     head = df.orderBy(*order).limit(k)

@@ -83,6 +83,12 @@ def reshape(c: str = "pixels", width: int = SIDE) -> Column:
                        lambda r: F.slice(c, r * width + 1, width))
 
 
+def digit_vector_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 300th value and the last ten of each well-formed pixel vector."""
+    return well_formed(spark, data_dir).select(
+        "vec_id", F.col("pixels")[299].alias("value_300"), F.slice("pixels", -10, 10).alias("last_ten"))
+
+
 def digit_image_reshape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flat vector as a 28 x 28 row-major image."""
     return well_formed(spark, data_dir).select("vec_id", "label", reshape().alias("image"))
@@ -177,10 +183,11 @@ def gaussian_nb(train: DataFrame, test: DataFrame) -> DataFrame:
     The model is classes x dimensions numbers; scoring pairs every test row with every
     class (a generator over the ten classes) and keeps the best log-likelihood.
     """
-    n_train = train.count()
+    n_train = train.count()  # without training rows there is no class, and no prediction
     cells = train.select("label", F.posexplode("pixels").alias("pos", "v"))
     stats = cells.groupBy("label", "pos").agg(F.avg("v").alias("m"), F.var_pop("v").alias("var"))
-    eps = cells.groupBy("pos").agg(F.var_pop("v").alias("var")).agg(F.max("var")).first()[0] * 1e-9
+    eps = cells.groupBy("pos").agg(F.var_pop("v").alias("var")).agg(F.max("var")).first()[0] or 0.0
+    eps *= 1e-9
     model = (stats.groupBy("label").agg(F.sort_array(F.collect_list(F.struct("pos", "m", "var"))).alias("_s"))
              .join(train.groupBy("label").agg((F.count(F.lit(1)) / n_train).alias("prior")), "label")
              .select(F.col("label").alias("class"), F.log("prior").alias("log_prior"),

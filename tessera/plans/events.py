@@ -6,7 +6,7 @@ the de-duplication (they give the same result and shrink the shuffle on event_id
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import (
@@ -17,6 +17,7 @@ from tessera.functions.columns import (
     two_digit_field,
     year_prefix,
 )
+from tessera.operators.ordering import slice_rows
 from tessera.operators.spatial import box_join, on_box_edge
 from tessera.session import run_dir
 from tessera.sources.tables import read_events, read_trials
@@ -253,10 +254,14 @@ def event_density_grid(spark: SparkSession, data_dir: str, cells_per_degree: int
     """Event counts on a 0.1-degree grid, the table behind a density map."""
     ev = read_events(spark, data_dir).select("event_id", "latitude", "longitude").where(
         present("latitude") & present("longitude"))
-    k = F.lit(cells_per_degree).cast("decimal(38,18)")
+    k = F.lit(cells_per_degree).cast("decimal(3,0)")
+
+    def cell(coordinate: str) -> Column:
+        # 24 and 3 digits leave room for all 18 places of the product.
+        return F.floor(exact_decimal(coordinate).cast("decimal(24,18)") * k).cast("long")
+
     return (distinct_events(ev)
-            .groupBy(F.floor(exact_decimal("latitude") * k).cast("long").alias("lat_cell"),
-                     F.floor(exact_decimal("longitude") * k).cast("long").alias("lon_cell"))
+            .groupBy(cell("latitude").alias("lat_cell"), cell("longitude").alias("lon_cell"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -326,3 +331,9 @@ def events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     back = spark.read.parquet(out + "/events")
     return back.select("event_id", "event_type", "closed_ts", F.col("year").cast("int"),
                        "latitude", "longitude", "responders")
+
+
+def event_row_range(spark: SparkSession, data_dir: str, start: int = 1, stop: int = 3) -> DataFrame:
+    """The events at positions ``start`` to ``stop - 1`` of the list in order of creation, one page of it."""
+    ev = distinct_events(read_events(spark, data_dir).select("event_id", "created_tstamp", "event_type"))
+    return slice_rows(ev, ["created_tstamp", "event_id"], start, stop).select("position", "event_id", "created_tstamp", "event_type")

@@ -284,11 +284,25 @@ def measurement_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speed_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate quartiles per zone (rank error about 1/accuracy of n), cheap on hot zones."""
-    r = readings_table(spark, data_dir).where(present("speed"))
-    q = F.percentile_approx("speed", [0.25, 0.5, 0.75], accuracy)
-    return r.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        "zone_id", "n", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
+    """Approximate quartiles per zone, cheap on hot zones: the share of speeds up to each is
+    within 0.01 of its aim wherever the data has such a value.
+
+    A value that many readings share can jump far past the aim while the value before it is
+    close, so a candidate just below the aim is ranked as well and the nearer one is kept.
+    """
+    r = readings_table(spark, data_dir).where(present("speed")).select("zone_id", "speed")
+    aims = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+    q = F.percentile_approx("speed", [p for aim in aims.values() for p in (aim, aim - 0.0099)], accuracy)
+    candidates = r.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    ranks = r.join(candidates, "zone_id").groupBy("zone_id").agg(
+        *[F.count_if(F.col("speed") <= F.col("_q")[i]).alias(f"_r{i}") for i in range(2 * len(aims))])
+
+    def nearer(i: int, aim: float) -> Column:
+        error = [F.abs(F.col(f"_r{j}") - F.col("n") * aim) for j in (i, i + 1)]
+        return F.when(error[1] < error[0], F.col("_q")[i + 1]).otherwise(F.col("_q")[i])
+
+    return candidates.join(ranks, "zone_id").select(
+        "zone_id", "n", *[nearer(2 * k, aim).alias(name) for k, (name, aim) in enumerate(aims.items())])
 
 
 def zone_lanes(readings: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Wiki dump -> link graph -> PageRank.
 
-Pages are parsed with Spark's XML reader; links are extracted with a regular expression;
+Pages are parsed batch by batch inside Spark tasks; links are extracted with a regular expression;
 the graph is a pair of tables ``nodes(title)`` and ``edges(src, dst)``. PageRank runs a
 fixed number of damped steps as joins and aggregations, with the edges cached once
 (co-partitioned with the ranks) and the rank lineage checkpointed every few steps.
@@ -8,6 +8,10 @@ fixed number of damped steps as joins and aggregations, with the edges cached on
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,6 @@ from tessera.sources.tables import read_wiki
 
 # A link is [[ + the shortest run without a line break ending at the first | or ]].
 LINK_PATTERN = r"\[\[(.*?)(\||\]\])"
-PAGE_SCHEMA = "title array<string>, text array<string>, revision array<struct<text: array<string>>>"
 DAMPING = 0.85
 STEPS = 8
 REPORT_FACTOR = 5.0
@@ -31,17 +34,26 @@ def normalize_title(c: str | Column) -> Column:
     return F.translate(stripped, " ", "_")
 
 
+def _read_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for page_id, page in zip(batch["page_id"].to_pylist(), batch["page_xml"].to_pylist(), strict=True):
+            try:
+                root = ElementTree.fromstring((page or "").strip())
+            except ElementTree.ParseError:
+                continue
+            title, text = next(root.iter("title"), None), next(root.iter("text"), None)
+            if root.tag == "page" and title is not None and text is not None:
+                rows.append((page_id, "".join(title.itertext()), "".join(text.itertext())))
+        columns = list(zip(*rows, strict=True)) or [(), (), ()]
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string()), strict=True)],
+                              names=["page_id", "title", "text"])
+
+
 def parse_pages(raw: DataFrame) -> DataFrame:
-    """(page_id, title, text) of well-formed ``<page>`` records having a title and a text element."""
-    opts = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "excludeAttribute": "true",
-            "columnNameOfCorruptRecord": "_corrupt"}
-    parsed = widen(raw).select("page_id", "page_xml", F.from_xml(
-        "page_xml", PAGE_SCHEMA + ", _corrupt string", opts).alias("p"))
-    text = F.coalesce(F.col("p.revision")[0]["text"][0], F.col("p.text")[0])
-    kept = parsed.where(
-        F.col("page_xml").rlike(r"^\s*<page[\s>]") & F.col("p._corrupt").isNull()
-    ).select("page_id", F.col("p.title")[0].alias("title"), text.alias("text"))
-    return kept.where(F.col("title").isNotNull() & F.col("text").isNotNull())
+    """(page_id, title, text) of well-formed ``<page>`` records: the first title and the first
+    text element anywhere inside the page. Records without either are left out."""
+    return widen(raw).select("page_id", "page_xml").mapInArrow(_read_elements, "page_id long, title string, text string")
 
 
 def wiki_page_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,3 +193,11 @@ def pagerank_report(spark: SparkSession, data_dir: str) -> DataFrame:
         write_report(rep.select("title", "rank"), out + f"/iter{step}", order)
         reports.append(rep)
     return reports[0].unionByName(reports[1])
+
+
+def wiki_missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles that links ask for and no page has, with the number of pages that ask."""
+    checkpoint_dir(spark)
+    links = page_links(parse_pages(read_wiki(spark, data_dir))).select("src", "dst").distinct().checkpoint()
+    wanted = links.where("dst <> ''").join(links.select(F.col("src").alias("dst")).distinct(), "dst", "left_anti")
+    return wanted.groupBy(F.col("dst").alias("title")).agg(F.count(F.lit(1)).alias("n_pages"))
