@@ -79,7 +79,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         F.struct(F.lit(False).alias("edited"), "text"), F.struct(F.lit(True).alias("edited"), F.col("edited_text").alias("text")))).alias("version"))
     printed = fingerprints(versions.select("doc_id", "version.*"), ["doc_id", "edited"]).groupBy("doc_id").agg(
         F.max(F.when(~F.col("edited"), F.col("fingerprint"))).alias("fingerprint"),
-        F.max(F.when(F.col("edited"), F.col("fingerprint"))).alias("edited_fingerprint"))
+        F.max(F.when(F.col("edited"), F.col("fingerprint"))).alias("edited_fingerprint")).checkpoint()
     found = both.drop("text", "start", "taken").join(printed, "doc_id", "left").na.fill("", ["fingerprint", "edited_fingerprint"])
     following = printed.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
     found = found.join(following, "next_id", "left").na.fill("", ["next_fingerprint"])
