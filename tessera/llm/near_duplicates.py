@@ -5,12 +5,14 @@ hash of a bin is its sample, and an empty bin borrows from a filled one by a fix
 preference, which keeps the chance of equal bins at the similarity for any number of
 shingles. Documents that agree in a band of bins share a bucket. In a bucket only the links
 to its smallest document are tested, so tests grow with the documents and not with their
-pairs. Buckets that still hold several components afterwards are searched again by
-signature, so that no link between two members is lost.
+pairs. Buckets that still hold several components afterwards are searched again, so that no
+link between two members is lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,7 @@ BANDS, ROWS = 64, 6  # two documents at the least similarity meet in no band onc
 BINS = BANDS * ROWS
 LIKELY = 0.6  # signatures of a linked pair agree in fewer bins once in 10^10 cases
 STAR = 256  # members tested in one group
+TILE = 1 << 18  # shingles of a family's part
 SIGNATURES = "doc_id long, n_shingles long, set_low long, set_high long, signature binary"
 
 _PREFERENCE = np.argsort(np.random.default_rng(20).random((BINS, BINS)), axis=1).astype(np.int16)
@@ -108,33 +111,89 @@ def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return members.union(centres).join(docs, "doc_id").groupBy("a", "part").applyInArrow(test, "a long, b long")
 
 
-def _close_pairs(table: pa.Table) -> pa.Table:
-    """Pairs of different components in a bucket, or in two parts of one, with close signatures."""
-    doc, group, side = (table[c].to_numpy() for c in ("doc", "component", "side"))
+def in_tiles(members: DataFrame, group: str, member: str, weight: str, most: int) -> DataFrame:
+    """Deal each group into parts of about ``most`` in ``weight``, and let part i meet each part
+    j >= i in a tile of its own (``i, j``). ``side`` is 1 for the members of part j, if that is
+    another part. Any two members meet in one tile, and no tile grows with its group."""
+    parts = members.groupBy(group).agg(F.ceil(F.sum(weight) / most).cast("int").alias("parts"))
+    dealt = members.join(parts, group).withColumn("own", F.pmod(F.xxhash64(member), "parts").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return dealt.select(*members.columns, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                        (F.col("own") > F.col("other")).cast("int").alias("side"))
+
+
+def common_tokens(tokens: np.ndarray, row: np.ndarray, rows: int) -> Callable[[int], np.ndarray]:
+    """A function that counts the tokens which one row's set shares with each row's."""
+    code = np.unique(tokens, return_inverse=True)[1]
+    cut = np.searchsorted(row, np.arange(rows + 1))
+    there = np.zeros(len(code), np.int32)
+
+    def count(i: int) -> np.ndarray:
+        own = code[cut[i]:cut[i + 1]]
+        there[own] = 1
+        total = np.r_[0, np.cumsum(there[code])]
+        there[own] = 0
+        return total[cut[1:]] - total[cut[:-1]]
+
+    return count
+
+
+def _rivals(table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Members outside a tile's largest component, each with those of other components it meets here."""
+    component, side = np.unique(table["component"].to_numpy(), return_inverse=True)[1], table["side"].to_numpy()
+    for i in np.flatnonzero(component != np.bincount(component).argmax()):
+        yield i, np.flatnonzero((component != component[i]) & ((side != side[i]) | (side.max() == 0)))
+
+
+def _joined(doc: np.ndarray, found: Iterator[tuple[int, np.ndarray]]) -> pa.Table:
+    """Links that connect what ``found`` connects, at most one for each document."""
+    first = np.arange(len(doc))
+    for i, others in found:
+        met = np.unique(first[np.r_[i, others]])
+        if len(met) > 1:
+            first[np.isin(first, met)] = met[0]
+    moved = np.flatnonzero(first != np.arange(len(doc)))
+    return pa.table({"a": pa.array(doc[first[moved]]), "b": pa.array(doc[moved])})
+
+
+def _join_close(table: pa.Table) -> pa.Table:
+    """Connect documents of different components that have close signatures."""
     signs = text_bytes(table["signature"])[0].reshape(-1, BINS)
-    found = []
-    for i in np.flatnonzero(side == 0):
-        other = np.flatnonzero((group != group[i]) & ((side == 1) | ((doc > doc[i]) & (side.max() == 0))))
-        close = other[(signs[other] == signs[i]).sum(axis=1) >= LIKELY * BINS]
-        found += [(min(doc[i], doc[j]), max(doc[i], doc[j])) for j in close]
-    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+    close = ((i, others[(signs[others] == signs[i]).sum(axis=1) >= LIKELY * BINS]) for i, others in _rivals(table))
+    return _joined(table["doc"].to_numpy(), close)
+
+
+def _join_alike(table: pa.Table) -> pa.Table:
+    """Connect documents of different components whose full sets are similar enough."""
+    tokens, row = shingles(table["text"])
+    size, common = np.bincount(row, minlength=table.num_rows), common_tokens(tokens, row, table.num_rows)
 
+    def linked() -> Iterator[tuple[int, np.ndarray]]:
+        for i, others in _rivals(table):
+            both = common(i)[others]
+            yield i, others[100 * both >= round(100 * SIMILARITY) * (size[i] + size[others] - both)]
 
-def _missed_pairs(buckets: DataFrame, classes: DataFrame, links: DataFrame, tested: DataFrame) -> DataFrame:
-    """Likely pairs that share a bucket of three or more but no component yet."""
+    return _joined(table["doc"].to_numpy(), linked())
+
+
+def _missed_links(buckets: DataFrame, classes: DataFrame, links: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between members of a bucket that are in different components so far.
+
+    Close signatures first tell which documents may be linked at all; these form families,
+    and full sets are compared within a family. Both steps return connections and no pairs, so
+    that a large group of copies with few links makes no more rows than it has members.
+    """
     named = connected_components(links)
     known = classes.join(named, F.col("doc") == F.col("node"), "left").select(
-        "doc", "signature", F.coalesce("component", "doc").alias("component"))
-    placed = buckets.join(known.select("doc", "component"), "doc")
+        "doc", "n_shingles", "signature", F.coalesce("component", "doc").alias("component"), F.lit(1).alias("one"))
+    placed = buckets.join(known.drop("signature", "n_shingles"), "doc")
     split = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    split = split.where("n > 2 and low <> high").select("bucket", F.ceil(F.col("n") / 1000).cast("int").alias("parts"))
-    # Part i of a bucket meets each part j >= i in a group of its own.
-    part = F.pmod(F.xxhash64("doc"), "parts").cast("int")
-    placed = placed.join(split, "bucket").withColumn("own", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    placed = placed.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc", "component",
-                           (F.col("own") > F.col("other")).cast("int").alias("side"))
-    close = placed.join(known.select("doc", "signature"), "doc").groupBy("bucket", "i", "j").applyInArrow(_close_pairs, "a long, b long")
-    return close.distinct().join(tested, ["a", "b"], "left_anti")
+    placed = placed.join(split.where("n > 2 and low <> high").select("bucket"), "bucket")
+    tiles = in_tiles(placed, "bucket", "doc", "one", 1000).join(known.select("doc", "signature"), "doc")
+    families = connected_components(tiles.groupBy("bucket", "i", "j").applyInArrow(_join_close, "a long, b long"))
+    members = families.select(F.col("node").alias("doc"), F.col("component").alias("family")).join(known.drop("signature", "one"), "doc")
+    tiles = in_tiles(members, "family", "doc", "n_shingles", TILE).join(docs.withColumnRenamed("doc_id", "doc"), "doc")
+    return tiles.groupBy("family", "i", "j").applyInArrow(_join_alike, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -155,8 +214,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     stars = buckets.groupBy("bucket").agg(F.min("doc").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     pairs = buckets.join(stars, "bucket").where("doc <> a").select("a", F.col("doc").alias("b")).distinct().checkpoint()
     links = _confirm(pairs, docs).checkpoint()
-    missed = _confirm(_missed_pairs(buckets, classes, links, pairs), docs)
-    named = connected_components(links.union(missed))
+    named = connected_components(links.union(_missed_links(buckets, classes, links, docs)))
     named = classes.join(named, F.col("doc") == F.col("node"), "left").select(*same, F.coalesce("component", "doc").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return signed.drop("signature").join(named, same, "left").select(
