@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while (mark := links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()) != before:
         before = mark
         both = links.union(links.select("v", "u"))
-        large = both.join(_smallest(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
+        large = both.join(_smallest(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
         small = large.join(_smallest(large), "u")
         links = small.select(F.col("v").alias("u"), F.col("least").alias("v")).where("u <> v").union(
             small.select("u", "least")).distinct().checkpoint()

@@ -177,18 +177,16 @@ def _join_alike(table: pa.Table) -> pa.Table:
 
 
 def _missed_links(buckets: DataFrame, classes: DataFrame, links: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links between members of a bucket that are in different components so far.
+    """Links between members of a bucket that aren't linked to the same document so far.
 
     Close signatures first tell which documents may be linked at all; these form families,
     and full sets are compared within a family. Both steps return connections and no pairs, so
     that a large group of copies with few links makes no more rows than it has members.
     """
-    named = connected_components(links)
-    known = classes.join(named, F.col("doc") == F.col("node"), "left").select(
+    centre = links.groupBy(F.col("b").alias("doc")).agg(F.min("a").alias("component"))
+    known = classes.join(centre, "doc", "left").select(
         "doc", "n_shingles", "signature", F.coalesce("component", "doc").alias("component"), F.lit(1).alias("one"))
-    placed = buckets.join(known.drop("signature", "n_shingles"), "doc")
-    split = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = placed.join(split.where("n > 2 and low <> high").select("bucket"), "bucket")
+    placed = buckets.where("n > 2").select("bucket", "doc").join(known.drop("signature", "n_shingles"), "doc")
     tiles = in_tiles(placed, "bucket", "doc", "one", 1000).join(known.select("doc", "signature"), "doc")
     families = connected_components(tiles.groupBy("bucket", "i", "j").applyInArrow(_join_close, "a long, b long"))
     members = families.select(F.col("node").alias("doc"), F.col("component").alias("family")).join(known.drop("signature", "one"), "doc")
@@ -211,8 +209,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     same = ["n_shingles", "set_low", "set_high"]
     classes = signed.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("doc"), F.first("signature").alias("signature")).checkpoint()
     buckets = classes.select("doc", "signature").mapInArrow(over_batches(_bands), "bucket long, doc long")
-    stars = buckets.groupBy("bucket").agg(F.min("doc").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = buckets.join(stars, "bucket").where("doc <> a").select("a", F.col("doc").alias("b")).distinct().checkpoint()
+    stars = buckets.groupBy("bucket").agg(F.min("doc").alias("a"), F.count("*").alias("n")).where("n > 1")
+    buckets = buckets.join(stars, "bucket").checkpoint()  # without those of a single document
+    pairs = buckets.where("doc <> a").select("a", F.col("doc").alias("b")).distinct().checkpoint()
     links = _confirm(pairs, docs).checkpoint()
     named = connected_components(links.union(_missed_links(buckets, classes, links, docs)))
     named = classes.join(named, F.col("doc") == F.col("node"), "left").select(*same, F.coalesce("component", "doc").alias("component_id"))
