@@ -94,3 +94,10 @@ def right_closed_bin(x: str | Column, lo: float, width: float, n_bins: int) -> C
 def exact_decimal(c: str | Column) -> Column:
     """A double read as the shortest decimal that prints it, for exact grid arithmetic."""
     return col(c).cast("decimal(38,18)")
+
+
+def decimal_number(c: str | Column) -> Column:
+    """Text as a double where it is a decimal number, with or without an exponent; spaces
+    around it are ignored. Anything else, NaN and infinity included, is null."""
+    text = F.trim(c)
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))

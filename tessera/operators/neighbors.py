@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.partitioning import spread_count
+
 NEIGHBOR_SCHEMA = "query_id long, rank int, cand_id long, distance double"
 
 
@@ -63,9 +65,9 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, id_col: str = "v
     qb = _blocks(queries, id_col, vec_col, [], nq, "_qb").withColumnRenamed("rows", "q")
     cb = _blocks(candidates, id_col, vec_col, [], nc, "_cb").withColumnRenamed("rows", "c")
     pairs = qb.withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(nc - 1)))).join(cb, "_cb")
-    # One task per block pair: the scoring is CPU-bound, so keep every pair its own partition
-    # rather than letting adaptive execution pack the (byte-small) pairs together.
-    pairs = pairs.repartition(nq * nc, "_qb", "_cb")
+    # The scoring is CPU-bound: deal the block pairs over all cores rather than letting
+    # adaptive execution pack the (byte-small) pairs together.
+    pairs = pairs.repartition(min(nq * nc, spread_count(queries.sparkSession)), "_qb", "_cb")
     local = pairs.select("q", "c").mapInPandas(
         _local_top_k(k), "query_id long, cand_id long, sq_distance double")
     w = Window.partitionBy("query_id").orderBy("sq_distance", "cand_id")

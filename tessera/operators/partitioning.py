@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def spread_count(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy work: two for each core, or the session's shuffle setting if larger."""
+    return max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -12,9 +17,7 @@ def spread(df: DataFrame) -> DataFrame:
     series or strings) lands in a single partition; a Python model fit per row, or an
     expansion into millions of candidate pairs, would then run in one task.
     """
-    spark = df.sparkSession
-    n = max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n)
+    return df.repartition(spread_count(df.sparkSession))
 
 
 def widen(df: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,38 +51,39 @@ def adaptive_alpha(min_positive_years: int = 5, dense_alpha: float = 15.0, spars
 
 # --------------------------------------------------------------------------- multi-feature ridge
 
-def _ridge_batch(points: pd.Series, target: pd.Series, alpha: pd.Series) -> pd.Series:
-    """Solve a batch of ridge problems; each point row is [x_1..x_p, y]."""
+@F.arrow_udf(T.DoubleType())
+def ridge_predict(points: pa.Array, target: pa.Array, alpha: pa.Array) -> pa.Array:
+    """Solve a batch of ridge problems at once. ``points`` lists rows [x_1..x_p, y] of each
+    series, ``target`` has the x to predict at; ``alpha`` is above 0. Null without points."""
+    series = pc.list_parent_indices(points).to_numpy()
+    fit, series = np.unique(series, return_inverse=True)
+    if not len(fit):
+        return pa.nulls(len(points), pa.float64())
+    rows = points.flatten().flatten().to_numpy(zero_copy_only=False).reshape(len(series), -1)
+    first = np.searchsorted(series, np.arange(len(fit)))
+    mean = np.add.reduceat(rows, first) / np.bincount(series)[:, None]
+    centred = rows - mean[series]
+    x, y = centred[:, :-1], centred[:, -1]
+    gram = np.add.reduceat(x[:, :, None] * x[:, None, :], first)
+    gram += alpha.take(pa.array(fit)).to_numpy()[:, None, None] * np.eye(x.shape[1])
+    beta = np.linalg.solve(gram, np.add.reduceat(x * y[:, None], first)[:, :, None])[:, :, 0]
+    at = target.take(pa.array(fit)).flatten().to_numpy(zero_copy_only=False).reshape(len(fit), -1)
     out = np.full(len(points), np.nan)
-    for i, (pts, tgt, a) in enumerate(zip(points, target, alpha)):
-        if pts is None or len(pts) == 0 or tgt is None:
-            continue
-        m = np.array([np.asarray(p, dtype=float) for p in pts])
-        xs, ys = m[:, :-1], m[:, -1]
-        xbar, ybar = xs.mean(axis=0), ys.mean()
-        xc, yc = xs - xbar, ys - ybar
-        gram = xc.T @ xc + float(a) * np.eye(xs.shape[1])
-        beta = np.linalg.lstsq(gram, xc.T @ yc, rcond=None)[0]
-        out[i] = ybar + (np.asarray(tgt, dtype=float) - xbar) @ beta
-    return pd.Series(out)
-
-
-ridge_predict = pandas_udf(_ridge_batch, T.DoubleType())
+    out[fit] = mean[:, -1] + ((at - mean[:, :-1]) * beta).sum(axis=1)
+    return pa.array(out, from_pandas=True)
 
 
 def ridge_features(panel: DataFrame, keys: list[str], features: list[str], first: int, last: int,
-                   target: int, alpha: float, x: str = "year", y: str = "n") -> DataFrame:
-    """Ridge of y on (year, features) with an unpenalised intercept, per series, unclamped."""
-    row = F.array(*[F.col(c).cast("double") for c in [x, *features]], F.col(y).cast("double"))
-    train = F.col(x).between(first, last)
+                   targets: list[int], alpha: float, x: str = "year", y: str = "n") -> DataFrame:
+    """Ridge of y on (year, features) with an unpenalised intercept, per series, unclamped:
+    ``keys``, year, forecast and actual for each of the ``targets`` that the panel has."""
+    at = F.array(*[F.col(c).cast("double") for c in [x, *features]])
     grouped = panel.groupBy(*keys).agg(
-        F.collect_list(F.when(train, row)).alias("_points"),
-        F.max(F.when(F.col(x) == target, F.array(*[F.col(c).cast("double") for c in [x, *features]]))).alias("_target"),
-        F.max(F.when(F.col(x) == target, F.col(y))).alias("actual"),
-    )
-    return spread(grouped).select(
-        *keys, ridge_predict("_points", "_target", F.lit(float(alpha))).alias("forecast"),
-        F.col("actual").cast("long"))
+        F.collect_list(F.when(F.col(x).between(first, last), F.concat(at, F.array(F.col(y).cast("double"))))).alias("_points"),
+        F.collect_list(F.when(F.col(x).isin(targets), F.struct(F.col(x).alias("year"), at.alias("at"), F.col(y).alias("actual")))).alias("_targets"))
+    wanted = spread(grouped).select(*keys, "_points", F.explode("_targets").alias("_target"))
+    return wanted.select(*keys, "_target.year", ridge_predict("_points", "_target.at", F.lit(float(alpha))).alias("forecast"),
+                         F.col("_target.actual").cast("long").alias("actual"))
 
 
 # --------------------------------------------------------------------------- classification tree

@@ -25,10 +25,12 @@ from tessera.operators.spatial import box_join
 from tessera.plans.events import box_year_counts, dense_series, month_counts
 from tessera.plans.sensors import distinct_readings
 from tessera.session import run_dir
+from tessera.sources.sinks import write_delimited
 from tessera.sources.tables import read_events, read_lanes, read_readings, read_trials
 
 TRAIN = (2003, 2013)
 TARGET = 2014
+FUTURE = (2015, 2016)
 SERIES = ["trial_id", "event_type"]
 COVARIATES = ["mean_flow", "mean_speed", "mean_occupancy"]
 
@@ -196,7 +198,7 @@ def zone_monthly_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_covariates(read_readings(spark, data_dir), monthly=True)
 
 
-def pad_with_mean(yearly: DataFrame, years=(2015, 2016)) -> DataFrame:
+def pad_with_mean(yearly: DataFrame, years=FUTURE) -> DataFrame:
     """Adds each missing future year of a zone with the zone's column means."""
     means = yearly.groupBy("zone_id").agg(*[F.avg(c).alias(c) for c in COVARIATES])
     wanted = means.withColumn("year", F.explode(F.array(*[F.lit(y) for y in years])))
@@ -246,7 +248,7 @@ def covariate_forecasts(spark: SparkSession, data_dir: str, alpha: float = 1.0)
     zones = assign_zones(read_trials(spark, data_dir), read_lanes(spark, data_dir))
     panel = with_covariates(yearly_panel(spark, data_dir), zones,
                             zone_covariates(read_readings(spark, data_dir)), ["year"])
-    fit = ridge_features(panel, [*SERIES, "zone_id"], COVARIATES, TRAIN[0], TRAIN[1], TARGET, alpha)
+    fit = ridge_features(panel, [*SERIES, "zone_id"], COVARIATES, TRAIN[0], TRAIN[1], [TARGET], alpha)
     return fit.select(*SERIES, "zone_id", "forecast", "actual")
 
 
@@ -266,6 +268,21 @@ def covariate_forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_type.select("event_type", F.col("n_series").cast("long"), "rmse").unionByName(pool)
 
 
+def future_event_forecast(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
+    """Expected events per box and type in the years still to come, by the covariate ridge
+    on the zones' padded covariates; written as delimited text with a header as well."""
+    trials = read_trials(spark, data_dir)
+    zones = assign_zones(trials, read_lanes(spark, data_dir))
+    panel = dense_series(box_year_counts(read_events(spark, data_dir), trials), trials, TRAIN[0], max(FUTURE))
+    panel = with_covariates(panel, zones, pad_with_mean(zone_covariates(read_readings(spark, data_dir)), FUTURE), ["year"])
+    fit = ridge_features(panel, [*SERIES, "zone_id"], COVARIATES, TRAIN[0], TRAIN[1], list(FUTURE), alpha)
+    out = run_dir(spark, "future_event_forecast")
+    fit.select(*SERIES, "year", "zone_id", "forecast").write.mode("errorifexists").parquet(out + "/forecasts")
+    written = spark.read.parquet(out + "/forecasts")
+    write_delimited(written, out + "/forecasts_csv")
+    return written
+
+
 def forecast_nonnegative_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every covariate ridge forecast of a type is non-negative, and how many are not."""
     fc = covariate_forecasts(spark, data_dir)
@@ -281,7 +298,7 @@ def monthly_covariate_ridge_forecast(spark: SparkSession, data_dir: str, alpha:
     panel = month_counts(read_events(spark, data_dir), trials, TRAIN[0], TARGET)
     panel = with_covariates(panel, zones, zone_covariates(read_readings(spark, data_dir), monthly=True),
                             ["year", "month"])
-    fit = ridge_features(panel, [*SERIES, "zone_id", "month"], COVARIATES, TRAIN[0], TRAIN[1], TARGET, alpha)
+    fit = ridge_features(panel, [*SERIES, "zone_id", "month"], COVARIATES, TRAIN[0], TRAIN[1], [TARGET], alpha)
     return fit.select(*SERIES, "zone_id", "month", "forecast", "actual")
 
 

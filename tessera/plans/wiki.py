@@ -156,7 +156,7 @@ def pagerank_ranks(nodes: DataFrame, edges: DataFrame, steps: int = STEPS, dampi
                  .groupBy(F.col("dst").alias("title"))
                  .agg(F.sum(F.col("rank") / F.col("_out")).alias("_in")))
         ranks = nodes.join(votes, "title", "left").select(
-            "title", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"))
+            "title", (F.lit((1 - damping) / max(n, 1)) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"))
         if step % checkpoint_every == 0 or step == steps or step == 1:
             ranks = ranks.checkpoint(eager=True)
         history[step] = ranks

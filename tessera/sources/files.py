@@ -4,10 +4,11 @@ one, so no job depends on inference."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.columns import decimal_number
 from tessera.sources.tables import ACCESS_LOG
 
 EXTRA = "_extra_fields"
@@ -23,8 +24,9 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
 
 
 def read_access_log_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless six-column access log; ``-`` marks a missing field."""
-    return read_delimited(spark, path, ACCESS_LOG, sep=",", header=False, null_value="-")
+    """Headerless six-column access log; ``-`` marks a missing field. Quoted fields may hold
+    commas, doubled quotes and line breaks, so one task reads a whole file."""
+    return spark.read.schema(ACCESS_LOG).options(nullValue="-", escape='"', multiLine=True, lineSep="\n").csv(path)
 
 
 def read_tolerant(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
@@ -40,41 +42,86 @@ def read_tolerant(spark: SparkSession, path: str, schema: T.StructType, sep: str
     return df.where(F.col(EXTRA).isNull()).drop(EXTRA)
 
 
+def parse_export_lines(lines: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Tab-separated export lines (column ``line``) -> (typed rows, over-long lines).
+
+    Headers and blank lines are skipped. A line with more fields than the schema is damaged
+    and goes to the second table with its ``n_fields``; the missing last fields of a shorter
+    one are null, as are empty fields, ``-``, ``NULL`` and ``NaN``. Numbers that don't parse
+    are null; other text stays as it is.
+    """
+    split = lines.where((F.col("line") != "\t".join(schema.names)) & F.col("line").rlike(r"\S")).withColumn(
+        "_fields", F.split("line", "\t", -1))
+
+    def field(i: int, kind: T.DataType) -> Column:
+        text = F.get("_fields", F.lit(i))
+        text = F.when(~text.isin("", "-", "NULL", "NaN"), text)
+        return decimal_number(text) if isinstance(kind, T.DoubleType) else text
+
+    kept = split.where(F.size("_fields") <= len(schema)).select(*[field(i, f.dataType).alias(f.name) for i, f in enumerate(schema)])
+    too_long = split.where(F.size("_fields") > len(schema)).select(*lines.columns, F.size("_fields").alias("n_fields"))
+    return kept, too_long
+
+
 MEASURE_FILES = ("flow", "speed", "occupancy", "prob")
 
 
+def parse_zone_matrices(lines: DataFrame) -> DataFrame:
+    """Lines of measure files (zone_id, measure, line_no, line) -> one row per zone, line and lane.
+
+    A line of ``flow``, ``speed``, ``occupancy`` or ``prob`` has one tab-separated cell per
+    lane, one of ``timestamp`` has the time. A zone has as many lanes as its longest line;
+    missing lines and cells, and cells that hold no number, are null. Repeated lines count
+    once. Returns (zone_id, line_no, lane_number, ts, flow, speed, occupancy, prob), ts as text.
+    """
+    cells = F.when(F.col("measure").isin(*MEASURE_FILES), F.size(F.split("line", "\t", -1)))
+    lanes = lines.groupBy("zone_id").agg(F.max(cells).alias("_lanes"))
+    aligned = lines.groupBy("zone_id", "line_no").agg(
+        *[F.max(F.when(F.col("measure") == m, F.col("line"))).alias(m) for m in ("timestamp", *MEASURE_FILES)])
+    wide = aligned.join(lanes.where("_lanes > 0"), "zone_id").withColumn("lane_number", F.explode(F.sequence(F.lit(1), "_lanes")))
+    return wide.select("zone_id", "line_no", "lane_number", F.col("timestamp").alias("ts"), *[
+        decimal_number(F.get(F.split(m, "\t", -1), F.col("lane_number") - 1)).alias(m) for m in MEASURE_FILES])
+
+
 def read_zone_matrices(spark: SparkSession, path: str, zone_pattern: str = r"zone_id=([0-9]+)") -> DataFrame:
     """Per-zone folders of headerless measure matrices -> long readings.
 
     Each zone folder holds ``flow``, ``speed``, ``occupancy``, ``prob`` (one tab-separated
     row per time, one column per lane, empty cells missing) and ``timestamp`` (one value
-    per line); files are aligned by line number. Every file is read whole by one task,
-    so convert large folders to Parquet once. Returns (zone_id, seq, lane, ts, flow,
+    per line); files are aligned by line number. Large files are read in blocks, whose lines
+    are numbered from the counts of the blocks before. Returns (zone_id, seq, lane, ts, flow,
     speed, occupancy, prob); seq is the zero-based line, lane the zero-based column.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("_path"), "value"))
-    files = files.withColumn("zone_id", F.regexp_extract("_path", zone_pattern, 1).cast("long")) \
-                 .withColumn("_measure", F.regexp_extract("_path", r"([A-Za-z_]+)(\.[a-z]+)?$", 1))
-    lines = files.select("zone_id", "_measure", F.posexplode(
-        F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1)).alias("seq", "_line"))
-    stamps = lines.where(F.col("_measure") == "timestamp").select("zone_id", "seq", F.col("_line").alias("ts"))
-    cells = lines.where(F.col("_measure").isin(*MEASURE_FILES)).select(
-        "zone_id", "_measure", "seq", F.posexplode(F.split("_line", "\t", -1)).alias("lane", "_v"))
-    values = cells.withColumn("_v", F.when(F.trim("_v") != "", F.col("_v").cast("double")))
-    wide = values.groupBy("zone_id", "seq", "lane").pivot("_measure", list(MEASURE_FILES)).agg(F.first("_v"))
-    out = wide.join(stamps, ["zone_id", "seq"], "left")
-    return out.select("zone_id", F.col("seq").cast("long"), F.col("lane").cast("int"), "ts", *MEASURE_FILES)
+    block = ["_path", "_block"]
+    read = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
+    sizes = read.groupBy(*block).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("_path").orderBy("_block")) - F.col("_n")
+    starts = sizes.select(*block, (before - F.col("_first")).alias("_shift"))
+    lines = read.join(starts, block).select(
+        F.regexp_extract("_path", zone_pattern, 1).cast("long").alias("zone_id"),
+        F.regexp_extract("_path", r"([A-Za-z_]+)(\.[a-z]+)?$", 1).alias("measure"),
+        (F.col("_row") + F.col("_shift")).alias("line_no"), "line")
+    return parse_zone_matrices(lines).select(
+        "zone_id", F.col("line_no").alias("seq"), (F.col("lane_number") - 1).alias("lane"), "ts", *MEASURE_FILES)
 
 
 def read_adjacency(spark: SparkSession, path: str, ranked: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Tab-separated adjacency lines -> (nodes, edges).
+    """(nodes, edges) of a text file of adjacency lines, see ``parse_adjacency``."""
+    return parse_adjacency(spark.read.text(path).withColumnRenamed("value", "line"), ranked)
+
+
+def parse_adjacency(lines: DataFrame, ranked: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Tab-separated adjacency lines (column ``line``) -> (nodes, edges).
 
-    A line is a title, an optional rank (``ranked``), then any number of targets. Every
-    title is a node (a bare title is a sink); edges keep repeated, unknown and blank
-    targets as written, since they count toward a node's out-degree.
+    A line is a title, an optional rank (``ranked``), then any number of targets; empty
+    fields at its end and empty lines are dropped. Every title is a node (a bare title is a
+    sink); edges keep repeated, unknown and blank targets as written, since they count
+    toward a node's out-degree.
     """
-    parts = spark.read.text(path).select(F.split("value", "\t", -1).alias("_p")).where(F.size("_p") >= 1)
+    full = lines.select(F.regexp_replace("line", r"\t+\z", "").alias("_line")).where("_line <> ''")
+    parts = full.select(F.split("_line", "\t", -1).alias("_p"))
     first_target = 3 if ranked else 2
     nodes = parts.select(F.col("_p")[0].alias("title")).distinct()
     targets = F.slice("_p", first_target, F.greatest(F.size("_p") - first_target + 1, F.lit(0)))

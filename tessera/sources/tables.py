@@ -90,6 +90,13 @@ TEXT_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+ZONE_MATRIX_LINES = T.StructType([
+    T.StructField("zone_id", T.LongType()),
+    T.StructField("measure", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "traffic_events": TRAFFIC_EVENTS,
     "prediction_trials": PREDICTION_TRIALS,
@@ -100,6 +107,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "restaurant_listings": RESTAURANT_LISTINGS,
     "digit_vectors": DIGIT_VECTORS,
     "text_lines": TEXT_LINES,
+    "zone_matrix_lines": ZONE_MATRIX_LINES,
+    "adjacency_lines": TEXT_LINES,
+    "event_export_lines": TEXT_LINES,
 }
 
 

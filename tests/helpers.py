@@ -10,6 +10,7 @@ import duckdb
 TABLES = (
     "traffic_events", "prediction_trials", "lane_inventory", "lane_readings", "wiki_pages",
     "access_log", "restaurant_listings", "digit_vectors", "text_lines",
+    "zone_matrix_lines", "adjacency_lines", "event_export_lines",
 )
 
 
