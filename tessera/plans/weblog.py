@@ -94,7 +94,7 @@ def weblog_hourly_users(spark: SparkSession, data_dir: str, day: str = DAY) -> D
 def weblog_status_count(spark: SparkSession, data_dir: str, day: str = DAY, code: int = 404) -> DataFrame:
     """Requests with one response code on one day."""
     log = read_access_log(spark, data_dir)
-    return log.agg(F.count_if((F.col("log_date") == day) & (F.col("response_code") == code)).alias("n"))
+    return log.where((F.col("log_date") == day) & (F.col("response_code") == code)).agg(F.count(F.lit(1)).alias("n"))
 
 
 def weblog_users_traffic_corr(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
@@ -123,7 +123,7 @@ def day_summary(log: DataFrame, day: str = DAY) -> DataFrame:
 
 def weblog_day_summary(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
     """Hourly summary of one day, written as delimited text with a header."""
-    summary = day_summary(read_raw_log(spark, data_dir), day)
+    summary = day_summary(dash_as_null(read_access_log(spark, data_dir).where(F.col("log_date") == day)), day)
     out = run_dir(spark, "weblog_day_summary")
     summary.write.mode("errorifexists").parquet(out + "/summary.parquet")
     written = spark.read.parquet(out + "/summary.parquet")

@@ -76,3 +76,8 @@ def test_neighbors_stitched_across_ranges_equal_lag_lead(spark):
     want = {(r.k, r.t): (r.p, r.n, r.p is not None, r.n is not None)
             for r in df.select("k", "t", F.lag("v").over(w).alias("p"), F.lead("v").over(w).alias("n")).collect()}
     assert got == want
+
+
+def test_status_count_filters_in_the_scan(spark, sf01, capsys):
+    plan = plan_text(weblog.weblog_status_count(spark, sf01), capsys)
+    assert "EqualTo(log_date," in plan and "EqualTo(response_code,404)" in plan
