@@ -3,7 +3,8 @@
 Q-gram lemma: an item of m bytes that occurs with at most k edits still shares m + 1 - (k + 1) q
 of its q-grams with the text, all on neighbouring diagonals (text position less item
 position). Shared 8-grams are counted in overlapping bands of diagonals; only bands that
-reach the bound are aligned.
+reach the bound are aligned. Short items would match ordinary text by chance that way, so
+they are looked up as they are, between word boundaries.
 """
 
 from __future__ import annotations
@@ -18,15 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.blocks import over_batches
-from tessera.llm.words import eight_bytes, plain_bytes
+from tessera.llm.words import eight_bytes, hash_spans, plain_bytes
 from tessera.session import table_path
 
 Q = 8
 BYTES_PER_EDIT = 16
-SHORTEST = 32  # items with fewer bytes would match ordinary text by chance
+SHORTEST = 32  # items with fewer bytes have to occur unchanged, as whole words
 CHUNK_BYTES = 1 << 20  # text of the items that are searched for at a time
 MATCHES = "doc_id long, item_id long, edits long, passage_end long"
 
+_IN_WORD = np.array([code > 127 or chr(code).isalnum() for code in range(256)])
+
 
 class _Items(NamedTuple):
     ids: np.ndarray
@@ -42,6 +45,13 @@ class _Items(NamedTuple):
         return np.diff(self.first) // BYTES_PER_EDIT
 
 
+class _ShortItems(NamedTuple):
+    ids: np.ndarray
+    hashes: np.ndarray  # sorted
+    lengths: np.ndarray  # those that occur
+    seen: np.ndarray  # a bit for each hash of an item's first bytes
+
+
 def _spread(grams: np.ndarray) -> np.ndarray:
     return ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)).astype(np.int64)
 
@@ -57,6 +67,21 @@ def _index(ids: list[int], texts: list[str]) -> _Items:
     return _Items(np.array(ids), data, first, grams[order], item[whole][order], (whole - first[item[whole]])[order], seen)
 
 
+def _heads(eights: np.ndarray, length: int) -> np.ndarray:
+    """The first bytes of texts of ``length`` bytes, up to eight, from what stands at their beginning."""
+    return _spread(eights & np.uint64((1 << 8 * min(length, 8)) - 1))
+
+
+def _index_short(ids: list[int], texts: list[str]) -> _ShortItems:
+    data, first = plain_bytes(pa.array(texts, pa.string()))
+    hashes, eights, lengths = hash_spans(data, first[:-1], first[1:]), eight_bytes(data)[first[:-1]], np.diff(first)
+    seen = np.zeros(1 << 22, bool)
+    for length in np.unique(lengths):
+        seen[_heads(eights[lengths == length], int(length))] = True
+    order = np.argsort(hashes)
+    return _ShortItems(np.array(ids)[order], hashes[order], np.unique(lengths), seen)
+
+
 def _align(item: np.ndarray, text: np.ndarray, width: int) -> tuple[int, int]:
     """Fewest edits that turn ``item`` into a part of ``text``, over ``width`` diagonals, and
     where that part ends. The part may begin on any of the diagonals."""
@@ -103,26 +128,64 @@ def _search(batch: pa.RecordBatch, items: _Items) -> pa.Table:
     })
 
 
+def _search_short(batch: pa.RecordBatch, items: _ShortItems) -> pa.Table:
+    data, first = plain_bytes(batch["text"])
+    inside = _IN_WORD[data]
+    edge = np.r_[True, ~(inside[1:] & inside[:-1]), True][:len(data) + 1]
+    edge[first] = True
+    start = np.flatnonzero(edge[:-1])
+    eights = eight_bytes(data)[start]
+    spans = []
+    for length in items.lengths.tolist():
+        at = start[items.seen[_heads(eights, length)]]
+        at = at[at + length <= len(data)]
+        at = at[edge[at + length]]
+        spans.append(np.column_stack([at, at + length]))
+    start, end = np.concatenate(spans).T
+    doc = np.searchsorted(first, start, "right") - 1
+    whole = end <= first[doc + 1]
+    start, end, doc = start[whole], end[whole], doc[whole]
+    hashes = hash_spans(data, start, end)
+    low = np.searchsorted(items.hashes, hashes)
+    times = np.searchsorted(items.hashes, hashes, "right") - low
+    # The first place of each item in a document; an item's places are in order.
+    there = np.flatnonzero(times)
+    there = there[np.sort(np.unique(np.column_stack([doc[there], low[there]]), axis=0, return_index=True)[1])]
+    times = times[there]
+    item = np.repeat(low[there] - np.cumsum(times) + times, times) + np.arange(times.sum())
+    there = np.repeat(there, times)
+    return pa.table({
+        "doc_id": batch["doc_id"].take(pa.array(doc[there])), "item_id": pa.array(items.ids[item].astype(np.int64)),
+        "edits": pa.array(np.zeros(len(there), np.int64)), "passage_end": pa.array(end[there] - first[doc[there]]),
+    })
+
+
 def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Each document that holds a whole item (``item_id, text``), with at most one byte in 16
     changed, added or left out.
 
     Returns ``doc_id, item_id, edits, passage_end``: the best occurrence and where it ends in
     the document's UTF-8 bytes. For both sides A-Z are lower-cased and a run of white space is
-    one blank. Items of under 32 bytes or without text or id are not searched for; documents
-    without text or ``doc_id`` match nothing; repeated rows match each time. The items are
-    taken in chunks of bounded size, each held against all documents.
+    one blank, with none around an item. Items of under 32 bytes have to occur unchanged and
+    may not begin or end inside a word (of letters and digits); as these can be everyday
+    phrases, it is for the caller to say which matches count against a document. Items without
+    text or id are not searched for; documents without text or ``doc_id`` match nothing;
+    repeated rows match each time. The items are taken in chunks of bounded size, each held
+    against all documents.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    items = items.select(F.col("item_id").cast("long").alias("item_id"), F.trim("text").alias("text"))
-    items = items.where("item_id is not null").where(F.octet_length(F.regexp_replace("text", r"\s+", " ")) >= SHORTEST)
+    items = items.select(F.col("item_id").cast("long").alias("item_id"), F.trim(F.regexp_replace("text", r"\s+", " ")).alias("text"))
+    items = items.where("item_id is not null and text <> ''")
     chunks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / CHUNK_BYTES)
     found = docs.sparkSession.createDataFrame([], MATCHES)
     for chunk in range(chunks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(chunks)) == chunk).collect()  # about CHUNK_BYTES
-        if rows:
-            index = _index([r.item_id for r in rows], [r.text for r in rows])
-            found = found.union(docs.mapInArrow(over_batches(partial(_search, items=index)), MATCHES))
+        short = [r for r in rows if len(r.text.encode()) < SHORTEST]
+        long = [r for r in rows if len(r.text.encode()) >= SHORTEST]
+        for some, index, search in ((long, _index, _search), (short, _index_short, _search_short)):
+            if some:
+                indexed = index([r.item_id for r in some], [r.text for r in some])
+                found = found.union(docs.mapInArrow(over_batches(partial(search, items=indexed)), MATCHES))
     return found
 
 

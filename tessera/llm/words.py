@@ -74,7 +74,7 @@ def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = False, letters
     begins[edge] = inside[edge]
     ends[edge - 1] = inside[edge - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return Words(_hash_spans(data, start, end), start, end, np.searchsorted(start, at), data)
+    return Words(hash_spans(data, start, end), start, end, np.searchsorted(start, at), data)
 
 
 def plain_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +91,7 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) + 1, np.dtype("<u8"), np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
 
 
-def _hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, eight bytes at a time for all spans together."""
     eights = eight_bytes(data)
     length = end - start

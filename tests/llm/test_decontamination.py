@@ -1,4 +1,5 @@
 import random
+import re
 
 from tessera.llm.decontamination import find_benchmark_passages
 
@@ -51,3 +52,24 @@ def test_odd_rows(spark):
     assert sorted(set(got)) == [(3, 7, 0, len(item)), (5, 7, 0, 90_000 + len(item))]
     assert find_benchmark_passages(docs_df, items_df.limit(0)).collect() == []
     assert find_benchmark_passages(docs_df.limit(0), items_df).collect() == []
+
+
+def test_short_items(spark):
+    rng = random.Random(6)
+    words = ["Is", "is", "it", "a", "2+2", "4?", "(no)", "né", "island", "\n", "what", "continental"]
+    items = [(i, " ".join(rng.choice(words) for _ in range(rng.randint(1, 5))), "") for i in range(80)]
+    items = [x for x in items if 0 < len(" ".join(x[1].split()).encode()) < 32] + [(100, " it\n", ""), (101, "it", ""), (102, "?", "")]
+    docs = [(i, rng.choice([" ", "  ", "", "-"]).join(rng.choice(words) for _ in range(rng.randint(0, 40))), "") for i in range(200)]
+    want = set()
+    for doc, text, _ in docs:
+        text = re.sub(rb"\s+", b" ", text.encode()).lower()
+        for item, passage, _ in items:
+            passage = b" ".join(passage.encode().lower().split())
+            inside = rb"[0-9a-z\x80-\xff]"
+            before, after = (rb"(?<!%s)" % inside if re.match(inside, passage) else b""), (rb"(?!%s)" % inside if re.match(inside, passage[-1:]) else b"")
+            found = re.search(before + re.escape(passage) + after, text)
+            if found:
+                want.add((doc, item, 0, found.end()))
+    got = find_benchmark_passages(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
+    assert len(want) > 500
+    assert sorted((r.doc_id, r.item_id, r.edits, r.passage_end) for r in got) == sorted(want)
