@@ -1,8 +1,8 @@
 """Score documents with a smoothed n-gram model held as a weighted backoff automaton.
 
 The corpus-wide n-gram counts are never gathered in one place: each block of documents gets
-the counts of the n-grams that occur in it, which are the part of the automaton it can reach,
-and takes its documents through it from left to right. Contexts are states. An arc carries the
+the counts of the n-grams that occur in it, builds the part of the automaton it can reach, and
+takes its documents through it from left to right, all of them one word further at a time. Contexts are states. An arc carries the
 log-probability of a word after its context; a failure arc leads to the next shorter context
 and carries the weight left for words not seen after the longer one.
 """
@@ -61,25 +61,62 @@ def _failure_weight(count: np.ndarray) -> np.ndarray:
     return LEFT * np.maximum(count, 1.0) ** -FALL
 
 
-def _steps(levels: list[_Level], train_tokens: float, vocabulary: float) -> np.ndarray:
-    """The automaton's log-probability for each token.
-
-    The state before a token is the longest known context that ends there. If it has an arc
-    for the token, that arc's weight counts; if not, the failure arc's weight and what the
-    shorter context gives. As a state depends on the last words alone, each level of
-    contexts takes this step for all tokens of the block at once.
-    """
-    base = levels[0]
-    chance = ((base.counts + ADDED) / (train_tokens + ADDED * (vocabulary + 1)))[base.index]
-    step = np.log10(chance)
-    for level, below in zip(levels[1:], levels, strict=False):
-        at = level.at
-        seen, context = level.counts[level.index[at]], below.counts[below.index[at - 1]]
-        left = _failure_weight(context)
-        arc = (1 - left) * seen / np.maximum(context, 1) + left * chance[at]
-        step[at] = np.where(seen > 0, np.log10(arc), np.where(context > 0, np.log10(left), 0) + step[at])
-        chance[at] = np.where(context > 0, arc, chance[at])
-    return step
+class Automaton:
+    """The model for the n-grams of a block. State 0 is the empty context and has an arc for
+    every word; the other states are the contexts seen in training."""
+
+    def __init__(self, levels: list[_Level], train_tokens: float, vocabulary: float):
+        self.words = len(levels[0].keys)
+        arcs, weights, targets = [], [], []
+        left, back = [np.ones(1)], [np.zeros(1, np.int64)]
+        states = 1
+        for k, level in enumerate(levels, 1):
+            at = np.zeros(len(level.keys), np.int64)
+            at[level.index[level.at]] = level.at  # one place of each n-gram
+            if k == 1:
+                chance = (level.counts + ADDED) / (train_tokens + ADDED * (vocabulary + 1))
+                source, target, known = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64), np.ones(len(at), bool)
+            else:
+                below = levels[k - 2]
+                context, suffix = below.index[at - 1], below.index[at]
+                seen, weight = below.counts[context], _failure_weight(below.counts[context])
+                chance = np.where(seen > 0, (1 - weight) * level.counts / np.maximum(seen, 1) + weight * chance[suffix], chance[suffix])
+                source, target, known = state[context], state[suffix], level.counts > 0
+            state = target.copy()
+            if k < len(levels):
+                new = level.counts > 0
+                state[new] = states + np.arange(new.sum())
+                states += int(new.sum())
+                left.append(_failure_weight(level.counts[new]))
+                back.append(target[new])
+            arcs.append((source * self.words + levels[0].index[at])[known])
+            weights.append(np.log10(chance[known]))
+            targets.append(state[known])
+        order = np.argsort(np.concatenate(arcs))
+        self.arcs, self.weights, self.targets = (np.concatenate(x)[order] for x in (arcs, weights, targets))
+        self.left, self.back = np.log10(np.concatenate(left)), np.concatenate(back)
+
+    def walk(self, text: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Log-probability of each text: one pass over its words that carries the state."""
+        length = np.diff(first)
+        rows = np.argsort(-length)
+        running = np.searchsorted(-length[rows], -np.arange(length.max(initial=0)))  # texts with a word left
+        state, score = np.zeros(len(rows), np.int64), np.zeros(len(rows))
+        for step, n in enumerate(running.tolist()):
+            here = np.arange(n)
+            word = text[first[rows[:n]] + step]
+            while len(here):
+                arc = state[here] * self.words + word[here]
+                at = np.minimum(np.searchsorted(self.arcs, arc), len(self.arcs) - 1)
+                there = self.arcs[at] == arc
+                score[here[there]] += self.weights[at[there]]
+                state[here[there]] = self.targets[at[there]]
+                here = here[~there]
+                score[here] += self.left[state[here]]
+                state[here] = self.back[state[here]]
+        out = np.empty(len(rows))
+        out[rows] = score
+        return out
 
 
 def _training_size(docs: DataFrame, parts: int) -> tuple[int, int]:
@@ -128,14 +165,15 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER) -> Da
             at = np.minimum(np.searchsorted(level.keys, keys), max(len(level.keys) - 1, 0))
             mine = level.keys[at] == keys if len(level.keys) else np.zeros(len(keys), bool)
             level.counts[at[mine]] = counts[mine]
-        known = levels[0].counts[levels[0].index]
+        text = levels[0].index
+        known = levels[0].counts[text]
         base = np.log10((known + ADDED) / (train_tokens + ADDED * (vocabulary + 1)))
         return pa.table({
             "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": pa.array(np.diff(first)),
             "n_known": pa.array(np.add.reduceat(known > 0, first[:-1], dtype=np.int64)),
             "train_tokens": pa.array(np.full(table.num_rows, train_tokens)),
             "base_score": pa.array(np.add.reduceat(base, first[:-1])),
-            "score": pa.array(np.add.reduceat(_steps(levels, train_tokens, vocabulary), first[:-1])),
+            "score": pa.array(Automaton(levels, train_tokens, vocabulary).walk(text, first)),
         })
 
     counts = blocks.settle(dealt.groupBy("block").applyInArrow(ask, blocks.REPLY), n, np.add, np.int64)

@@ -2,9 +2,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import language_model
 from tessera.llm.language_model import FALL, LEFT, score_documents
 
 SCHEMA = "doc_id long, text string, held_out string"
@@ -65,3 +68,14 @@ def test_empty_table_and_missing_ids(spark):
     rows = [(None, "a b", ""), (4, "a b", ""), (4, "a b", "")]
     got = score_documents(spark.createDataFrame(rows, SCHEMA), F.lit(None).cast("boolean")).collect()
     assert [(r.doc_id, r.train_tokens) for r in got] == [(4, 6), (4, 6)]
+
+
+def test_automaton_has_states_and_failure_arcs():
+    table = pa.table({"text": ["a b a c", "a d"], "held_out": [False, True]})
+    tokens, first = language_model._tokens(table["text"])
+    levels = [language_model._Level(table, tokens, first, k) for k in (1, 2, 3)]
+    automaton = language_model.Automaton(levels, 5, 4)
+    assert len(automaton.back) == 1 + 4 + 4  # no context, a b c end, ab ba ac c-end
+    assert len(automaton.arcs) == 5 + 4 + 3  # d has an arc from the empty context alone
+    assert (automaton.back[1:5] == 0).all() and set(automaton.back[5:]) <= {1, 2, 3, 4}
+    assert np.isfinite(automaton.walk(levels[0].index, first)).all()
