@@ -1,13 +1,17 @@
 """Jobs without a SQL statement, checked against plain Python / NumPy brute force."""
 
+import itertools
 import random
+from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.similarity import _lcs_length, distance_pairs, ratio_pairs
+from tessera.operators import similarity
+from tessera.operators.similarity import _lcs_length, candidate_pairs, count_similar_pairs, distance_pairs, ratio_pairs
 from tessera.plans import digits, forecast, linkage, sensors
 from tessera.sources.tables import read_listings, read_readings
 
@@ -65,11 +69,11 @@ def _random_strings(n, seed):
     return sorted(out)
 
 
-@pytest.mark.parametrize("k, min_segment", [(0, 1), (1, 1), (3, 1), (3, 3), (9, 1), (9, 3)])
-def test_distance_join_equals_brute_force(spark, k, min_segment):
+@pytest.mark.parametrize("k", [0, 1, 3, 9])
+def test_distance_join_equals_brute_force(spark, k):
     strings = _random_strings(120, seed=k)
     df = spark.createDataFrame([(s,) for s in strings], "s string")
-    got = {(r.a, r.b): r.distance for r in distance_pairs(df, k, min_segment).collect()}
+    got = {(r.a, r.b): r.distance for r in distance_pairs(df, k).collect()}
     want = {}
     for i, a in enumerate(strings):
         for b in strings[i + 1:]:
@@ -93,6 +97,52 @@ def test_ratio_join_equals_brute_force(spark, num, den):
     assert got == want
 
 
+def test_pair_counts_equal_brute_force(spark):
+    """Repeats, an empty string, and strings on both sides of one and two machine words."""
+    rng = random.Random(7)
+    long = "".join(rng.choice("abcdefg ") for _ in range(131))
+    strings = [s for s in _random_strings(40, seed=5) for _ in range(rng.randint(1, 3))]
+    strings += ["", "", long[:63], long[:64], long[:65] + "x", long, long[3:], "é" + long[:129], None]
+    got = {(r.metric, r.level): r.pairs for r in count_similar_pairs(spark.createDataFrame([(s,) for s in strings], "s string"), 9).collect()}
+    want = Counter()
+    for a, b in itertools.combinations(strings[:-1], 2):
+        if lev(a, b) <= 9:
+            want["distance", lev(a, b)] += 1
+        ratio = Fraction(2 * lcs(a, b), len(a) + len(b)) if a or b else Fraction(1)
+        want["ratio", max(m for m in range(10) if m == 0 or ratio > Fraction(m, 10))] += 1
+    assert got == want
+
+
+def test_few_candidates(spark, data_root):
+    """The index leaves few pairs to compare, and their share falls as the table grows."""
+    shares = []
+    for folder in ("sf0.01", "sf0.1"):
+        names = linkage.names(read_listings(spark, f"{data_root}/{folder}"))
+        n = names.distinct().count()
+        shares.append([candidate_pairs(names, need).count() / (n * (n - 1) / 2) for need in (
+            partial(similarity._shared_within, distance=3), partial(similarity._shared_above, num=4, den=5))])
+    assert shares[1][0] < 0.004 and shares[1][1] < 0.02, shares
+
+
+def test_master_records(spark, odd):
+    lst = read_listings(spark, odd)
+    entities = linkage.restaurant_entities(lst)
+    rows = {r.listing_id: r for r in lst.collect()}
+    members = defaultdict(list)
+    for r in entities.collect():
+        members[r.entity_id].append(rows[r.listing_id])
+    want = set()
+    for entity, group in members.items():
+        group.sort(key=lambda r: r.listing_id)
+        record = []
+        for field in ("name", "addr", "city", "cuisine", "phone"):
+            values = [r[field] for r in group if r[field] is not None]
+            record.append(max(values, key=lambda v: (values.count(v), -values.index(v))) if values else None)
+        want.add((entity, len(group), *record))
+    got = linkage.merge_records(lst, entities).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
 def _listing_pairs(rows):
     pairs = []
     for i, x in enumerate(rows):
