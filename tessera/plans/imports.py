@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tessera.plans.wiki import STEPS, pagerank_ranks
 from tessera.session import run_dir
-from tessera.sources.files import parse_adjacency, parse_export_lines, parse_zone_matrices, read_access_log_csv
-from tessera.sources.sinks import write_access_log_csv
+from tessera.sources.files import parse_adjacency, parse_export_lines, parse_zone_matrices, read_access_log_csv, read_plain_access_log
+from tessera.sources.sinks import write_access_log_csv, write_plain_access_log
 from tessera.sources.tables import ACCESS_LOG, TRAFFIC_EVENTS, read_access_log, read_table
 
 
@@ -35,6 +35,16 @@ def weblog_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_access_log_csv(spark, path)
 
 
+def weblog_plain_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The access log written as one file of plain lines and read back from it; damaged lines
+    are written to a report beside it."""
+    out = run_dir(spark, "weblog_plain_ingest")
+    write_plain_access_log(read_access_log(spark, data_dir), out + "/log")
+    requests, damaged = read_plain_access_log(spark, out + "/log")
+    damaged.write.mode("errorifexists").text(out + "/damaged_lines")
+    return requests
+
+
 def adjacency_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank after eight damped steps of a link graph that comes as adjacency lines."""
     ranks, _ = pagerank_ranks(*parse_adjacency(read_table(spark, data_dir, "adjacency_lines")))

@@ -7,7 +7,7 @@ two equal requests in one second are possible.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import two_digit_field
@@ -149,3 +149,39 @@ def weblog_hourly_users_approx(spark: SparkSession, data_dir: str, rsd: float =
     return log.groupBy("log_date", "hour").agg(
         F.count(F.lit(1)).alias("requests"),
         F.approx_count_distinct("client_id", rsd).alias("users_est"))
+
+
+# --------------------------------------------------------------------------- visits
+
+PAUSE_MINUTES = 30
+
+
+def _number_runs(rows: DataFrame, keys: list[str], pause: int) -> DataFrame:
+    """Adds ``_run``: rises where more than ``pause`` minutes lie between a row's ``first_ts`` and
+    the ``last_ts`` before it."""
+    order = Window.partitionBy(*keys).orderBy("first_ts")
+    gap = F.col("first_ts") - F.lag("last_ts").over(order)
+    rows = rows.withColumn("_new", (gap > F.expr(f"interval '{pause}' minute")).cast("int"))
+    return rows.withColumn("_run", F.coalesce(F.sum("_new").over(order), F.lit(0)))
+
+
+def visits(requests: DataFrame, pause: int = PAUSE_MINUTES) -> DataFrame:
+    """(client_id, first_ts, last_ts, requests, bytes): runs of a client's requests without a pause of
+    more than ``pause`` minutes. Rows without ``ts`` are left out.
+
+    A client may hold a large share of all requests. They are counted per second first, then joined
+    to runs within each day, and only the runs of a day meet those of other days.
+    """
+    seconds = requests.where("ts is not null").groupBy("client_id", F.col("ts").alias("first_ts")).agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("size").alias("bytes")).withColumn("last_ts", F.col("first_ts"))
+    runs = seconds.withColumn("_day", F.to_date("first_ts"))
+    for keys in (["client_id", "_day"], ["client_id"]):
+        runs = _number_runs(runs, keys, pause).groupBy(*keys, "_run").agg(
+            F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+            F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
+    return runs.select("client_id", "first_ts", "last_ts", "requests", "bytes")
+
+
+def weblog_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole access log as visits: requests of one client without a pause of over 30 minutes."""
+    return visits(ingest_log(read_raw_log(spark, data_dir))[0])

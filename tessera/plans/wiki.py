@@ -12,12 +12,13 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.partitioning import widen
 from tessera.session import checkpoint_dir, run_dir
-from tessera.sources.sinks import write_adjacency, write_report
+from tessera.sources.files import read_wiki_dump
+from tessera.sources.sinks import write_adjacency, write_report, write_wiki_dump
 from tessera.sources.tables import read_wiki
 
 # A link is [[ + the shortest run without a line break ending at the first | or ]].
@@ -34,38 +35,57 @@ def normalize_title(c: str | Column) -> Column:
     return F.translate(stripped, " ", "_")
 
 
+def _first_text(root: ElementTree.Element, name: str) -> str | None:
+    """Text of the first element of that name, in any namespace."""
+    found = root.find(".//{*}" + name)
+    return None if found is None else "".join(found.itertext())
+
+
 def _read_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for page_id, page in zip(batch["page_id"].to_pylist(), batch["page_xml"].to_pylist(), strict=True):
+        titles, texts = [], []
+        for page in batch["page_xml"].to_pylist():
             try:
-                root = ElementTree.fromstring((page or "").strip())
+                root = ElementTree.fromstring(page or "")
             except ElementTree.ParseError:
-                continue
-            title, text = next(root.iter("title"), None), next(root.iter("text"), None)
-            if root.tag == "page" and title is not None and text is not None:
-                rows.append((page_id, "".join(title.itertext()), "".join(text.itertext())))
-        columns = list(zip(*rows, strict=True)) or [(), (), ()]
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string()), strict=True)],
-                              names=["page_id", "title", "text"])
+                root = ElementTree.Element("")
+            found = (_first_text(root, "title"), _first_text(root, "text")) if root.tag.rpartition("}")[2] == "page" else (None, None)
+            title, text = (None, None) if None in found else found
+            titles.append(title)
+            texts.append(text)
+        yield pa.record_batch([batch["page_id"], pa.array(titles, pa.string()), pa.array(texts, pa.string())], names=["page_id", "title", "text"])
 
 
-def parse_pages(raw: DataFrame) -> DataFrame:
-    """(page_id, title, text) of well-formed ``<page>`` records: the first title and the first
-    text element anywhere inside the page. Records without either are left out."""
+def read_records(raw: DataFrame) -> DataFrame:
+    """(page_id, title, text) of all ``page_xml`` records: the first title and the first text element
+    anywhere inside the page. Both are null for a record that isn't a well-formed page with both."""
     return widen(raw).select("page_id", "page_xml").mapInArrow(_read_elements, "page_id long, title string, text string")
 
 
+def parse_pages(raw: DataFrame) -> DataFrame:
+    """The records of ``read_records`` that have a title and a text."""
+    return read_records(raw).where("title is not null")
+
+
+def _write_pages(records: DataFrame, out: str) -> DataFrame:
+    """Write the read records and the number of skipped ones; returns the pages."""
+    records.write.mode("errorifexists").parquet(out + "/pages")
+    written = records.sparkSession.read.parquet(out + "/pages")
+    written.where("title is null").agg(F.count(F.lit(1)).alias("skipped")).write.mode("errorifexists").json(out + "/skipped")
+    return written.where("title is not null")
+
+
 def wiki_page_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed pages; the number of skipped records is written beside them."""
-    raw = read_wiki(spark, data_dir)
-    pages = parse_pages(raw)
-    out = run_dir(spark, "wiki_page_parse")
-    pages.write.mode("errorifexists").parquet(out + "/pages")
-    written = spark.read.parquet(out + "/pages")
-    skipped = raw.join(written.select("page_id"), "page_id", "left_anti").agg(F.count(F.lit(1)).alias("skipped"))
-    skipped.write.mode("errorifexists").json(out + "/skipped")
-    return written
+    return _write_pages(read_records(read_wiki(spark, data_dir)), run_dir(spark, "wiki_page_parse"))
+
+
+def wiki_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles and texts read from a dump file, which is first written from the pages' records."""
+    out = run_dir(spark, "wiki_dump_ingest")
+    write_wiki_dump(read_wiki(spark, data_dir), out + "/dump")
+    records = read_wiki_dump(spark, out + "/dump").withColumn("page_id", F.lit(None).cast("long"))
+    return _write_pages(read_records(records), out).select("title", "text")
 
 
 def page_links(pages: DataFrame) -> DataFrame:
@@ -201,3 +221,34 @@ def wiki_missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     links = page_links(parse_pages(read_wiki(spark, data_dir))).select("src", "dst").distinct().checkpoint()
     wanted = links.where("dst <> ''").join(links.select(F.col("src").alias("dst")).distinct(), "dst", "left_anti")
     return wanted.groupBy(F.col("dst").alias("title")).agg(F.count(F.lit(1)).alias("n_pages"))
+
+
+# --------------------------------------------------------------------------- search
+
+RESULTS = 10
+WORD = r"[\p{L}\p{Nd}]+"
+
+
+def search_index(pages: DataFrame, ranks: DataFrame, results: int = RESULTS) -> DataFrame:
+    """(word, place, title, rank): for each word the highest-ranked pages that hold it.
+
+    Words are runs of letters and digits in lower case. Pages with one normalised title count
+    as one. Each task keeps only its best pages of a word, so words that most pages hold stay small.
+    """
+    words = F.regexp_extract_all(F.concat_ws(" ", "title", "text"), F.lit(WORD), 0)
+    held = pages.select(normalize_title("title").alias("title"), F.explode(F.array_distinct(F.transform(words, F.lower))).alias("word"))
+    # A title's words come together on the exchange that removes its repeats, and its rank joins there.
+    ranked = held.distinct().join(ranks, "title")
+    best = Window.partitionBy("word").orderBy(F.round("rank", 12).desc(), "title")
+    return ranked.withColumn("place", F.row_number().over(best)).where(F.col("place") <= results).select("word", "place", "title", "rank")
+
+
+def wiki_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-ranked pages for every word of the wiki, written in the order of the words."""
+    pages = parse_pages(read_wiki(spark, data_dir))
+    history, _ = pagerank_ranks(*graph(pages))
+    out = run_dir(spark, "wiki_search_index") + "/words"
+    index = search_index(pages, history[STEPS])
+    # Files hold ranges of words, so a look-up reads the one whose range fits.
+    index.repartitionByRange("word").sortWithinPartitions("word", "place").write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)

@@ -29,6 +29,46 @@ def read_access_log_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ACCESS_LOG).options(nullValue="-", escape='"', multiLine=True, lineSep="\n").csv(path)
 
 
+def read_plain_access_log(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(requests, damaged lines) of an access log without quoting, see ``parse_plain_log``. Every line
+    stands alone, so Spark deals a large file over many tasks."""
+    return parse_plain_log(spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line"))
+
+
+def parse_plain_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Six comma-separated fields (column ``line``) -> (typed requests, damaged lines).
+
+    Commas beyond the first three and the last two belong to the url; ``-`` is a missing field.
+    Lines with fewer than six fields, or with something else than a fitting whole number where
+    one belongs, are damaged. All other text stays as it is.
+    """
+    parts = F.split("line", ",", -1)
+    n = F.size(parts)
+    texts = [parts[0], parts[1], parts[2], F.array_join(F.slice(parts, 4, F.greatest(n - 5, F.lit(0))), ","),
+             F.get(parts, n - 2), F.get(parts, n - 1)]
+    known, fits = [], n >= 6
+    for text, field in zip(texts, ACCESS_LOG, strict=True):
+        text = F.when(text != "-", text)
+        if not isinstance(field.dataType, T.StringType):
+            number = F.when(text.rlike(r"^-?[0-9]+\z"), text).try_cast(field.dataType)
+            fits &= text.isNull() | number.isNotNull()
+            text = number
+        known.append(text.alias(field.name))
+    judged = lines.withColumn("_fits", fits)
+    return judged.where("_fits").select(*known), judged.where("not _fits").drop("_fits")
+
+
+def read_wiki_dump(spark: SparkSession, path: str) -> DataFrame:
+    """Records (column ``page_xml``) of a wiki dump: from ``<page>`` to the nearest ``</page>``.
+
+    The end tag is used as the line separator, so Spark deals a large dump over many tasks. Text
+    between records is left out. A record cut short runs on to the next end tag; at the end of
+    the dump, where none is left, it is closed after the last character.
+    """
+    chunks = spark.read.option("lineSep", "</page>").text(path).where(F.contains("value", F.lit("<page>")))
+    return chunks.select(F.concat(F.expr("substring(value, locate('<page>', value))"), F.lit("</page>")).alias("page_xml"))
+
+
 def read_tolerant(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
                   header: bool = True) -> DataFrame:
     """Delimited text where over-long lines are skipped and short lines are padded with nulls.
