@@ -21,11 +21,11 @@ def _sort_cols(order: list[str | Column]) -> list[Column]:
 
 
 def with_position(df: DataFrame, order: list[str | Column], group: list[str] | None = None,
-                  name: str = "position", partitions: int | None = None) -> DataFrame:
+                  name: str = "position", partitions: int | None = None, weight: str | None = None) -> DataFrame:
     """Adds a zero-based consecutive row number by ``order`` (within ``group`` if given).
 
     ``order`` must be a total order (end it with a unique key) for the numbering to be
-    deterministic.
+    deterministic. With ``weight``, a row stands for so many, and gets the number of the first.
     """
     group = list(group or [])
     spark = df.sparkSession
@@ -35,14 +35,15 @@ def with_position(df: DataFrame, order: list[str | Column], group: list[str] | N
     ranged = (df.repartitionByRange(n, *keys)
               .withColumn("_range", F.spark_partition_id())
               .checkpoint(eager=True))
-    counts = ranged.groupBy("_range", *group).agg(F.count(F.lit(1)).alias("_n"))
+    size = F.col(weight) if weight else F.lit(1)
+    counts = ranged.groupBy("_range", *group).agg(F.sum(size).alias("_n"))
     # One row per (range, group): the running total over earlier ranges is the offset.
     before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     numbered = ranged.join(F.broadcast(offsets), ["_range", *group]) if _small(offsets) else \
         ranged.join(offsets, ["_range", *group])
-    local = F.row_number().over(Window.partitionBy("_range", *group).orderBy(*_sort_cols(order)))
-    return numbered.withColumn(name, (local - 1 + F.col("_offset")).cast("long")).drop("_range", "_offset")
+    so_far = Window.partitionBy("_range", *group).orderBy(*_sort_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
+    return numbered.withColumn(name, (F.sum(size).over(so_far) - size + F.col("_offset")).cast("long")).drop("_range", "_offset")
 
 
 def _small(offsets: DataFrame, limit: int = 1_000_000) -> bool:
@@ -110,3 +111,25 @@ def with_neighbors(df: DataFrame, key: str, order: str, cols: list[str],
     helpers = ["_range", "_rn", "_is_last", "_b_has_prev", "_b_has_next"]
     helpers += [f"{p}{c}" for c in cols for p in ("_in_prev_", "_in_next_", "_b_prev_", "_b_next_")]
     return out.drop(*helpers)
+
+
+SPAN_SECONDS = 30 * 86_400  # a key's rows of so long a time come together in one task
+
+
+def with_near_neighbors(df: DataFrame, key: str, seconds: str, cols: list[str], within: int) -> DataFrame:
+    """Adds ``_prev_<c>`` and ``_next_<c>``: the values of ``cols`` in the rows before and after within
+    ``key``, where these are less than ``within`` seconds away, else null.
+
+    ``seconds`` is a row's time as a number, unique within its key; rows without one have no
+    neighbours. A key is cut into spans of time, and rows near a border are also sent to the
+    other side, so a long history is spread over tasks and no borders have to be joined.
+    """
+    own = F.floor(F.col(seconds) / SPAN_SECONDS)
+    reached = [F.floor((F.col(seconds) + shift) / SPAN_SECONDS) for shift in (-within, 0, within)]
+    spans = df.withColumn("_span", F.explode(F.array_distinct(F.array(*reached))))
+    order = Window.partitionBy(key, "_span").orderBy(seconds)
+    found = []
+    for name, beside in (("_prev_", F.lag), ("_next_", F.lead)):
+        near = F.abs(F.col(seconds) - beside(seconds).over(order)) < within
+        found += [F.when(near, beside(c).over(order)).alias(name + c) for c in cols]
+    return spans.select("*", *found).where(F.col("_span").eqNullSafe(own)).drop("_span")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ordering import with_position
@@ -11,25 +11,23 @@ from tessera.operators.ordering import with_position
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], group: list[str]) -> DataFrame:
     """Linearly interpolated quantiles at zero-based position (n - 1) * p, per group.
 
-    Values are numbered in a distributed sort (no group is collected into one task);
-    only the rows at the needed positions are kept and interpolated.
+    Equal values are counted first, so only distinct values are sorted, each with the
+    positions it covers; a value that half of all rows share is one row.
     """
-    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    numbered = with_position(df.select(*group, value), [value], group, name="_pos")
-    wanted = counts
+    counted = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    placed = with_position(counted, [value], group, name="_from", weight="_n")
+    # A group's size is the end of its last value. Few rows: one for each group.
+    sizes = counted.groupBy(*[F.col(g).alias(f"_{g}") for g in group]).agg((F.sum("_n") - 1).alias("_last"))
+    same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in group]
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((F.col("_from") <= position) & (position < F.col("_from") + F.col("_n")), F.col(value)))
+
+    ends = []
     for name, p in probs.items():
-        pos = (F.col("_n") - 1) * F.lit(p)
-        wanted = (wanted.withColumn(f"_{name}_lo", F.floor(pos).cast("long"))
-                  .withColumn(f"_{name}_hi", F.ceil(pos).cast("long"))
-                  .withColumn(f"_{name}_w", pos - F.floor(pos)))
-    positions = wanted.select(*group, F.explode(F.array(*[
-        F.col(f"_{name}_{end}") for name in probs for end in ("lo", "hi")])).alias("_pos")).distinct()
-    picked = numbered.join(positions, [*group, "_pos"], "left_semi")
-    values = picked.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("_pos", value))).alias("_at"))
-    out = wanted.join(values, group, "left")
-    cols = [*group]
-    for name in probs:
-        lo = F.try_element_at("_at", F.col(f"_{name}_lo"))
-        hi = F.try_element_at("_at", F.col(f"_{name}_hi"))
-        cols.append((lo + (hi - lo) * F.col(f"_{name}_w")).alias(name))
-    return out.select(*cols)
+        position = F.col("_last") * F.lit(p)
+        ends += [at(F.floor(position)).alias(f"_{name}_lo"), at(F.ceil(position)).alias(f"_{name}_hi")]
+    found = placed.join(sizes, same).groupBy(*group).agg(F.max("_last").alias("_last"), *ends)
+    share = {name: F.col("_last") * F.lit(p) - F.floor(F.col("_last") * F.lit(p)) for name, p in probs.items()}
+    return found.select(*group, *[
+        (F.col(f"_{name}_lo") + (F.col(f"_{name}_hi") - F.col(f"_{name}_lo")) * share[name]).alias(name) for name in probs])

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import ceil6, hour_after_t, nan_to_null, present, right_closed_bin
-from tessera.operators.ordering import every_nth, top_k, with_neighbors
+from tessera.operators.lanes import cross_lane_fit, rows_by_time
+from tessera.operators.ordering import every_nth, top_k, with_near_neighbors, with_neighbors
 from tessera.operators.stats import exact_quantiles
-from tessera.session import checkpoint_dir, run_dir
-from tessera.sources.sinks import write_delimited
+from tessera.session import run_dir
+from tessera.sources.sinks import write_delimited, write_zone_matrices
 from tessera.sources.tables import read_lanes, read_readings
 
 MEASURES = ("flow", "speed", "occupancy")
@@ -352,31 +353,34 @@ def flow_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute(read_readings(spark, data_dir))
 
 
-def with_cross_lane_confidence(imputed: DataFrame, lanes: DataFrame) -> DataFrame:
+def others_confidence() -> Column:
+    """Mean imputed confidence of the other lanes at the same time."""
     w = Window.partitionBy(*AT_TIME)
     others_sum = F.sum("prob").over(w) - F.coalesce(F.col("prob"), F.lit(0.0))
     others_n = F.count("prob").over(w) - F.when(F.col("prob").isNotNull(), 1).otherwise(0)
-    p1 = F.when(F.col("n_lanes") == 1, F.lit(0.0)).otherwise(F.try_divide(others_sum, others_n.cast("double")))
-    return (imputed.join(lanes.select("zone_id", "lane_id", "n_lanes"), ["zone_id", "lane_id"])
-            .withColumn("p1", p1))
+    return F.try_divide(others_sum, others_n.cast("double"))
+
+
+def one_lane_confidence() -> Column:
+    """``p1``, but 0 in a zone with a single lane."""
+    return F.when(F.col("n_lanes") == 1, F.lit(0.0)).otherwise(F.col("p1"))
 
 
 def cross_lane_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence of the cross-lane estimate: mean imputed confidence of the other lanes at that time."""
     imputed = impute(read_readings(spark, data_dir))
-    out = with_cross_lane_confidence(imputed, zone_lanes(imputed))
-    return out.select("zone_id", "lane_id", "measurement_start", "p1")
+    lanes = zone_lanes(imputed).select("zone_id", "lane_id", "n_lanes")
+    conf = imputed.withColumn("p1", others_confidence()).join(lanes, ["zone_id", "lane_id"])
+    return conf.select("zone_id", "lane_id", "measurement_start", one_lane_confidence().alias("p1"))
 
 
-def lane_gaps(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Previous/next reading of the same lane, the gaps in seconds and whether each is near.
+def lane_gaps(df: DataFrame) -> DataFrame:
+    """Gaps in seconds to the previous and next reading of the same lane and whether each is near.
 
     Neighbours come from ``with_neighbors``, which splits a lane with a long history over
-    several tasks. ``extra`` columns get ``_prev_``/``_next_`` neighbour values as well.
+    several tasks.
     """
-    extra = list(extra or [])
-    df = df.withColumn("_ts", parse_start())
-    nb = with_neighbors(df, "lane_id", "measurement_start", ["_ts", *extra])
+    nb = with_neighbors(df.withColumn("_ts", parse_start()), "lane_id", "measurement_start", ["_ts"])
     nb = (nb.withColumn("prev_gap_s", F.timestamp_diff("SECOND", F.col("_prev__ts"), F.col("_ts")))
           .withColumn("next_gap_s", F.timestamp_diff("SECOND", F.col("_ts"), F.col("_next__ts"))))
     nb = (nb.withColumn("prev_near", F.coalesce(F.col("prev_gap_s") < NEAR_SECONDS, F.lit(False)))
@@ -392,19 +396,16 @@ def neighbor_gap_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_temporal_estimate(imputed: DataFrame) -> DataFrame:
-    p = F.coalesce(F.col("prob"), F.lit(0.0))
-    df = lane_gaps(imputed.withColumn("_p", p), extra=["flow", "_p"])
-    fa, fb, pa, pb = (F.col("_prev_flow"), F.col("_next_flow"), F.col("_prev__p"), F.col("_next__p"))
+    """Adds ``f2`` and ``p2``: flow and confidence estimated from the lane's near readings in time."""
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), parse_start())
+    df = imputed.withColumn("_s", seconds).withColumn("_p", F.coalesce(F.col("prob"), F.lit(0.0)))
+    df = with_near_neighbors(df, "lane_id", "_s", ["flow", "_p"], NEAR_SECONDS)
+    fa, fb, pa, pb = (F.col(c) for c in ("_prev_flow", "_next_flow", "_prev__p", "_next__p"))
+    both = pa.isNotNull() & pb.isNotNull()
     wgt = pa / (pa + pb + 1)
-    both = F.col("prev_near") & F.col("next_near")
-    f2 = (F.when(both, ceil6(wgt * fa + (1 - wgt) * fb))
-          .when(F.col("prev_near"), fa).when(F.col("next_near"), fb)
-          .otherwise(F.col("flow")))
-    p2 = (F.when(both, F.least(pa, pb)).when(F.col("prev_near"), pa)
-          .when(F.col("next_near"), pb).otherwise(F.col("_p")))
-    return df.withColumn("f2", f2.cast("long")).withColumn("p2", p2).drop(
-        "_prev_flow", "_next_flow", "_prev__p", "_next__p", "_p",
-        "prev_gap_s", "next_gap_s", "prev_near", "next_near")
+    f2 = F.when(both, ceil6(wgt * fa + (1 - wgt) * fb)).otherwise(F.coalesce(fa, fb, F.col("flow")))
+    p2 = F.when(both, F.least(pa, pb)).otherwise(F.coalesce(pa, pb, F.col("_p")))
+    return df.withColumn("f2", f2.cast("long")).withColumn("p2", p2).drop("_s", "_p", "_prev_flow", "_next_flow", "_prev__p", "_next__p")
 
 
 def temporal_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,17 +414,15 @@ def temporal_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("zone_id", "lane_id", "measurement_start", "f2", "p2")
 
 
-def cross_lane_fit(imputed: DataFrame, lanes: DataFrame) -> DataFrame:
-    """f1: each lane's flow projected on the zone's other lanes (least squares with intercept)."""
-    from tessera.operators.lanes import cross_lane_projection
-
-    return cross_lane_projection(imputed, lanes)
+def with_cross_lane_estimate(imputed: DataFrame, readings: DataFrame) -> DataFrame:
+    """The readings, as ``imputed``, with ``f1``, their flow estimated from the other lanes, and ``n_lanes``."""
+    return cross_lane_fit(rows_by_time(imputed), readings.select("zone_id", "lane_id").distinct())
 
 
 def cross_lane_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's flow estimated by least squares on the zone's other lanes, rounded up."""
-    imputed = impute(read_readings(spark, data_dir))
-    return cross_lane_fit(imputed, zone_lanes(imputed)).select("zone_id", "lane_id", "measurement_start", "f1")
+    readings = read_readings(spark, data_dir)
+    return with_cross_lane_estimate(impute(readings), readings).select("zone_id", "lane_id", "measurement_start", "f1")
 
 
 def blend_estimates(f1: Column, p1: Column, f2: Column, p2: Column, f3: Column, p3: Column) -> Column:
@@ -434,38 +433,34 @@ def blend_estimates(f1: Column, p1: Column, f2: Column, p2: Column, f3: Column,
     return F.when(weight == 0, F.lit(0)).otherwise(ceil6(num / weight))
 
 
-def blend(imputed: DataFrame) -> DataFrame:
+def blend(readings: DataFrame) -> DataFrame:
     """Confidence-weighted blend of cross-lane, temporal and own readings, rounded up.
 
-    The imputed readings feed three branches (lanes, cross-lane fit, time windows), so
-    they are checkpointed once instead of being recomputed per branch.
+    The lanes of one time are one row until the cross-lane estimate is there; the readings then
+    carry it, and its confidence, into the estimate in time, so no estimates are joined.
     """
-    checkpoint_dir(imputed.sparkSession)
-    imputed = imputed.checkpoint(eager=True)
-    lanes = zone_lanes(imputed)
-    conf = with_cross_lane_confidence(imputed, lanes)
-    temporal = with_temporal_estimate(conf)
-    f1 = cross_lane_fit(imputed, lanes).select("lane_id", "measurement_start", "f1")
-    df = temporal.join(f1, ["lane_id", "measurement_start"], "left")
+    imputed = impute(readings).withColumn("p1", others_confidence())
+    fitted = with_cross_lane_estimate(imputed, readings).withColumn("p1", one_lane_confidence())
     blended = blend_estimates(F.col("f1"), F.col("p1"), F.col("f2"), F.col("p2"), F.col("flow"), F.col("prob"))
-    return df.withColumn("blended", blended.cast("long"))
+    return with_temporal_estimate(fitted).withColumn("blended", blended.cast("long"))
 
 
 def flow_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence-weighted blend of cross-lane, temporal and own estimates, rounded up."""
-    out = blend(impute(read_readings(spark, data_dir)))
+    out = blend(read_readings(spark, data_dir))
     return out.select("zone_id", "lane_id", "measurement_start", "blended")
 
 
 def repair(readings: DataFrame) -> DataFrame:
-    b = blend(impute(readings))
+    b = blend(readings)
     repaired = F.when(~F.col("flow_was_missing"), F.col("blended"))
     return b.select("zone_id", "lane_id", "measurement_start", repaired.alias("repaired"))
 
 
 def zone_matrix_lines(repaired: DataFrame, lanes: DataFrame) -> DataFrame:
-    """One tab-separated line per (zone, time): repaired flow per lane in lane_id order, blank if missing."""
-    keyed = repaired.join(lanes, ["zone_id", "lane_id"])
+    """One tab-separated line per (zone, time): repaired flow per lane in lane_id order, blank if missing.
+    The lines come in ranges of zone and time."""
+    keyed = repaired.join(lanes, ["zone_id", "lane_id"]).repartitionByRange("zone_id", "measurement_start")
     per_time = keyed.groupBy("zone_id", "measurement_start").agg(
         F.map_from_entries(F.collect_list(F.struct("lane_idx", F.col("repaired").cast("string")))).alias("_m"),
         F.max("n_lanes").alias("_n"))
@@ -481,7 +476,5 @@ def flow_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     fixed = repair(readings)
     fixed.write.mode("errorifexists").parquet(out + "/repaired.parquet")
     fixed = spark.read.parquet(out + "/repaired.parquet")
-    from tessera.sources.sinks import write_zone_matrices
-
     write_zone_matrices(zone_matrix_lines(fixed, zone_lanes(fixed)), out + "/matrices")
     return fixed.select("zone_id", "lane_id", "measurement_start", "repaired")
