@@ -17,8 +17,10 @@ from tessera.session import table_path
 TURNS = 256  # turns in a part
 
 
-def perspectives(turns: DataFrame) -> DataFrame:
-    """A row for each speaker of each conversation (and each 256 turns of it).
+def perspectives(turns: DataFrame, turns_in_part: int | None = TURNS) -> DataFrame:
+    """A row for each speaker of each conversation and each ``turns_in_part`` turns of it.
+
+    With None, a row holds the whole conversation, however long it is.
 
     ``turns`` has ``conv_id, turn, role, text``; a role is a speaker's name, but ``system`` takes
     no part: its turns stand as system messages in every view. Returns ``conv_id, speaker, part,
@@ -26,19 +28,20 @@ def perspectives(turns: DataFrame) -> DataFrame:
     ``trained`` the character spans (start and end) of the speaker's own turns with their end
     marks. Turns are in order of ``turn``, then role and text; those without a number come last. A
     missing role is the speaker ``unknown``, a missing text is empty, repeated rows are turns of
-    their own, and rows without ``conv_id`` are left out. Other columns are ignored.
+    their own, and rows without ``conv_id`` are left out. Other columns are ignored. Where a
+    name or a text holds ``<|``, a blank parts the two, so no text can pass for another's turn.
     """
-    turns = turns.where("conv_id is not null").select(
-        "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    turns = turns.where("conv_id is not null").select("conv_id", "turn", *[
+        F.replace(F.coalesce(name, F.lit(missing)), F.lit("<|"), F.lit("< |")).alias(name) for name, missing in (("role", "unknown"), ("text", ""))])
     placed = with_position(turns, ["turn", "role", "text"], ["conv_id"])
-    placed = placed.withColumn("part", F.floor(F.col("position") / TURNS))
+    placed = placed.withColumn("part", F.floor(F.col("position") / turns_in_part) if turns_in_part else F.lit(0))
     speakers = turns.where("role <> 'system'").groupBy("conv_id", F.col("role").alias("speaker")).agg(F.count("*").alias("own_turns"))
     seen = placed.join(speakers.drop("own_turns"), "conv_id").withColumn("own", F.col("role") == F.col("speaker"))
     header = F.when(F.col("own"), F.lit("<|assistant|>")).when(F.col("role") == "system", F.lit("<|system|>")).otherwise(
         F.concat(F.lit("<|user "), "role", F.lit("|>")))
     seen = seen.withColumn("header", header).withColumn("said", F.concat("text", F.lit("<|end|>")))
     key = ["conv_id", "speaker", "part"]
-    # A part has at most TURNS rows for a speaker, so the window and the lists are bounded.
+    # A part has at most ``turns_in_part`` rows for a speaker, so the window and the lists are bounded.
     length = F.length("header") + F.length("said")
     end = F.sum(length).over(Window.partitionBy(*key).orderBy("position"))
     span = F.when(F.col("own"), F.struct((F.col("end") - F.length("said")).alias("start"), F.col("end").alias("end")))

@@ -25,6 +25,7 @@ from tessera.session import table_path
 Q = 8
 BYTES_PER_EDIT = 16
 SHORTEST = 32  # items with fewer bytes have to occur unchanged, as whole words
+OUTSIDE = 255  # stands around a text; no UTF-8 text holds this byte
 CHUNK_BYTES = 1 << 20  # text of the items that are searched for at a time
 MATCHES = "doc_id long, item_id long, edits long, passage_end long"
 
@@ -111,15 +112,21 @@ def _search(batch: pa.RecordBatch, items: _Items) -> pa.Table:
     key, shared = np.unique(np.r_[key, key - 1], return_counts=True)
     item = key >> 40
     likely = shared >= length[item] + 1 - (edits[item] + 1) * Q
-    padded = np.r_[np.zeros(len(items.data), np.uint8), data, np.zeros(2 * len(items.data) + 4 * band, np.uint8)]
     found: dict[tuple[int, int], tuple[int, int]] = {}
-    for item, start in zip((key >> 40)[likely].tolist(), ((key & (1 << 40) - 1) * band)[likely].tolist(), strict=True):
+    for item, start in zip(item[likely].tolist(), ((key & (1 << 40) - 1) * band - len(items.data))[likely].tolist(), strict=True):
         pattern = items.data[items.first[item]:items.first[item + 1]]
-        cost, end = _align(pattern, padded[start:start + len(pattern) + 2 * band], 2 * band)
-        end += start - len(items.data)
-        doc = int(np.searchsorted(first, end)) - 1
-        if cost <= edits[item] and end - len(pattern) + cost >= first[doc]:
-            found[doc, item] = min(found.get((doc, item), (cost, end)), (cost, end))
+        stop = start + len(pattern) + 2 * band
+        # Grams of neighbouring texts may count together, so each text in reach is compared alone.
+        for doc in range(max(int(np.searchsorted(first, start, "right")) - 1, 0), min(int(np.searchsorted(first, stop)), len(first) - 1)):
+            begin, end = max(start, int(first[doc])), min(stop, int(first[doc + 1]))
+            if begin >= end:
+                continue
+            text = np.full(stop - start, OUTSIDE, np.uint8)
+            text[begin - start:end - start] = data[begin:end]
+            cost, last = _align(pattern, text, 2 * band)
+            if cost <= edits[item]:
+                match = cost, min(start + last, end)
+                found[doc, item] = min(found.get((doc, item), match), match)
     docs = np.array([doc for doc, _ in found], np.int64)
     return pa.table({
         "doc_id": batch["doc_id"].take(pa.array(docs)), "item_id": pa.array(items.ids[[item for _, item in found]].astype(np.int64)),
@@ -164,8 +171,8 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Each document that holds a whole item (``item_id, text``), with at most one byte in 16
     changed, added or left out.
 
-    Returns ``doc_id, item_id, edits, passage_end``: the best occurrence and where it ends in
-    the document's UTF-8 bytes. For both sides A-Z are lower-cased and a run of white space is
+    Returns ``doc_id, item_id, edits, passage_end``: the best occurrence (of equally good ones that
+    which ends first) and where it ends in the document's UTF-8 bytes. For both sides A-Z are lower-cased and a run of white space is
     one blank, with none around an item. Items of under 32 bytes have to occur unchanged and
     may not begin or end inside a word (of letters and digits); as these can be everyday
     phrases, it is for the caller to say which matches count against a document. Items without

@@ -180,7 +180,9 @@ def pack_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     their end token alone; rows without ``doc_id`` keep none; repeated rows are packed each.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    dealt = blocks.in_blocks(docs.withColumn("deal", F.xxhash64("doc_id", "text")), blocks.count_blocks(docs, block_bytes=BLOCK_BYTES), "deal")
+    n = blocks.count_blocks(docs, block_bytes=BLOCK_BYTES)
+    # A task gets many blocks, as the session's settings say, and tokenizes a word once for all of them.
+    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int")).repartition("block")
     words = _Lazy(tokenizer_json)
 
     def pack(table: pa.Table) -> pa.Table:

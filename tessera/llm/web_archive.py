@@ -10,6 +10,7 @@ total length and removes the transfer framing.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -25,8 +26,9 @@ SEGMENT_BYTES = 16 << 10
 CHUNK_BYTES = 4 << 10
 RECORDS_PER_FILE = 10_000  # with SEGMENT_BYTES, bounds the archive that a task reads at a time
 LEAST_REVISIT = 100
-RECORDS = "page_id long, record_type string, refers_to long, record_id string, segment int, total long, block binary"
-PAGES = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
+PAGE_ID = re.compile(r"<?urn:page:(-?[0-9]+)")  # ids that this module gives; other archives have others
+RECORDS = "page_id long, record_type string, refers_to long, record_id string, url string, digest string, segment int, total long, block binary"
+PAGES = "page_id long, record_type string, refers_to long, record_id string, url string, payload_bytes long, payload_digest string, payload binary"
 
 
 def _chunked(payload: bytes) -> bytes:
@@ -73,18 +75,39 @@ def _write(batch: pa.RecordBatch) -> pa.Table:
     return pa.table({"record": pa.array([r for row in rows for r in _page_records(*row)], pa.binary())})
 
 
+def _headers(head: bytes) -> dict[str, str]:
+    """Header lines after the first, by name in lower case."""
+    pairs = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
+def _page(record_id: str | None) -> int | None:
+    own = PAGE_ID.match(record_id or "")
+    return int(own[1]) if own else None
+
+
 def _parse(archive: bytes) -> Iterator[tuple]:
-    at = 0
-    while at < len(archive):
+    """The response, revisit and continuation records of an unpacked archive."""
+    at = archive.find(b"WARC/")
+    while at >= 0:
         end = archive.index(b"\r\n\r\n", at)
-        headers = dict(line.split(": ", 1) for line in archive[at:end].decode().split("\r\n")[1:])
-        block = archive[end + 4:end + 4 + int(headers["Content-Length"])]
-        at = end + 8 + len(block)
-        origin = headers.get("WARC-Segment-Origin-ID", headers["WARC-Record-ID"]).strip("<>")
-        refers_to = headers.get("WARC-Refers-To")
-        yield (int(origin.split("#")[0].rsplit(":", 1)[1]), headers["WARC-Type"], refers_to and int(refers_to.strip("<>").rsplit(":", 1)[1]),
-               origin, int(headers.get("WARC-Segment-Number", 0)), int(headers.get("WARC-Segment-Total-Length", 0)),
-               block if headers["WARC-Type"] != "revisit" else block + headers["WARC-Payload-Digest"].encode())
+        headers = _headers(archive[at:end])
+        block = archive[end + 4:end + 4 + int(headers["content-length"])]
+        at = archive.find(b"WARC/", end + 4 + len(block))
+        if headers["warc-type"] in ("response", "revisit", "continuation"):
+            origin = headers.get("warc-segment-origin-id", headers["warc-record-id"])
+            yield (_page(origin), headers["warc-type"], _page(headers.get("warc-refers-to")), origin.strip("<>"), headers.get("warc-target-uri"),
+                   headers.get("warc-payload-digest"), int(headers.get("warc-segment-number", 0)), int(headers.get("warc-segment-total-length", 0)), block)
+
+
+def _unpacked(content: bytes) -> bytes:
+    """All members of a gzip file; archives often have one for each record."""
+    parts = []
+    while content:
+        member = zlib.decompressobj(31)
+        parts.append(member.decompress(content))
+        content = member.unused_data.lstrip(b"\0")
+    return b"".join(parts)
 
 
 def _table(rows: list[tuple], fields: str) -> pa.Table:
@@ -97,7 +120,7 @@ def _table(rows: list[tuple], fields: str) -> pa.Table:
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch["content"]:
-            records = list(_parse(zlib.decompress(content.as_py(), 31)))
+            records = list(_parse(_unpacked(content.as_py())))
             for i in range(0, len(records), 500):
                 yield from _table(records[i:i + 500], RECORDS).to_batches()
 
@@ -107,7 +130,8 @@ def _join_segments(table: pa.Table) -> pa.Table:
     rows = sorted(table.to_pylist(), key=lambda r: r["segment"])
     block = b"".join(r["block"] for r in rows)
     whole = [r["segment"] for r in rows] == list(range(1, len(rows) + 1)) and rows[-1]["total"] == len(block)
-    return _table([(rows[0]["page_id"], "response", None, rows[0]["record_id"], 0, len(block), block if whole else None)], RECORDS)
+    first = rows[0]
+    return _table([(first["page_id"], "response", None, first["record_id"], first["url"], first["digest"], 0, len(block), block if whole else None)], RECORDS)
 
 
 def _decode(batch: pa.RecordBatch) -> pa.Table:
@@ -115,13 +139,15 @@ def _decode(batch: pa.RecordBatch) -> pa.Table:
     for r in batch.to_pylist():
         size = digest = payload = None
         if r["block"] is not None:
-            head, body = r["block"].split(b"\r\n\r\n", 1)
+            head, _, body = r["block"].partition(b"\r\n\r\n")
+            headers = _headers(head)
             if r["record_type"] == "revisit":
-                size, digest = int(head.rsplit(b": ", 1)[1]), body.decode().removeprefix("sha256:")
+                length = headers.get("content-length", "")
+                size, digest = int(length) if length.isdecimal() else None, (r["digest"] or "").removeprefix("sha256:") or None
             else:
-                payload = _unchunked(body)
+                payload = _unchunked(body) if headers.get("transfer-encoding", "").lower() == "chunked" else body
                 size, digest = len(payload), hashlib.sha256(payload).hexdigest()
-        rows.append((r["page_id"], r["record_type"], r["refers_to"], size, digest, payload))
+        rows.append((r["page_id"], r["record_type"], r["refers_to"], r["record_id"], r["url"], size, digest, payload))
     return _table(rows, PAGES)
 
 
@@ -145,8 +171,11 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Pages of the archives in ``path``: ``page_id, record_type`` (response or revisit),
-    ``refers_to`` (the page that a revisit repeats), ``payload_bytes, payload_digest`` (SHA-256)
-    and ``payload`` (null for revisits). A record with missing segments has neither."""
+    ``refers_to`` (the page that a revisit repeats), ``record_id, url, payload_bytes,
+    payload_digest`` (SHA-256) and ``payload`` (null for revisits). A record with missing segments
+    has no payload, size or digest. Archives that others wrote can be read too: their pages have no
+    ``page_id`` or ``refers_to``, their revisits the digest that the archive states, and records
+    of other kinds are left out."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
     records = files.mapInArrow(_read, RECORDS)
     joined = records.where("segment > 0").groupBy("record_id").applyInArrow(_join_segments, RECORDS)

@@ -54,6 +54,15 @@ def test_odd_rows(spark):
     assert find_benchmark_passages(docs_df.limit(0), items_df).collect() == []
 
 
+def test_texts_of_a_batch_dont_mix(spark):
+    """Items short of their first or last letter at a text's edge, beside a text that has the letter."""
+    item = "every text stands for itself, whatever text comes before or after it"
+    texts = ["e", item[1:], item[0], item[:-1], "t and more", item[:40], item[40:], "", item[:-2], "it", item]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS).coalesce(1)
+    found = find_benchmark_passages(docs, spark.createDataFrame([(1, item, "")], ITEMS)).collect()
+    assert sorted((r.doc_id, r.edits, r.passage_end) for r in found) == [(1, 1, 67), (3, 1, 67), (8, 2, 66), (10, 0, 68)]
+
+
 def test_short_items(spark):
     rng = random.Random(6)
     words = ["Is", "is", "it", "a", "2+2", "4?", "(no)", "né", "island", "\n", "what", "continental"]

@@ -1,3 +1,4 @@
+import gzip
 import hashlib
 import random
 
@@ -18,9 +19,27 @@ def test_round_trip(spark, tmp_path):
         revisit = first < page
         want.append((page, "revisit" if revisit else "response", first if revisit else -1, len(payload), hashlib.sha256(payload).hexdigest(), None if revisit else payload))
     key = lambda r: (r[0], r[1])
-    assert sorted([(r[0], r[1], -1 if r[2] is None else r[2], r[3], r[4], None if r[5] is None else bytes(r[5])) for r in got], key=key) == sorted(want, key=key)
+    assert sorted([(r.page_id, r.record_type, -1 if r.refers_to is None else r.refers_to, r.payload_bytes, r.payload_digest,
+                    None if r.payload is None else bytes(r.payload)) for r in got], key=key) == sorted(want, key=key)
 
 
 def test_empty_table(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "warc"))
     assert read_archives(spark, str(tmp_path / "warc")).collect() == []
+
+
+def test_archives_with_a_member_for_each_record(spark, tmp_path):
+    # A made-up archive as crawlers write them: other ids, other kinds of records, plain and chunked bodies.
+    def record(kind, number, block, more=""):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{number}>\r\nwarc-target-uri: http://a/{number}\r\n{more}Content-Length: {len(block)}\r\n\r\n"
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n"
+    (tmp_path / "a.warc.gz").write_bytes(
+        record("warcinfo", 0, b"software: x") + record("response", 1, http + b"\r\n<p>one") + record("request", 2, b"GET / HTTP/1.1\r\n\r\n")
+        + record("response", 3, http + b"Transfer-Encoding: chunked\r\n\r\n3\r\ntwo\r\n0\r\n\r\n")
+        + record("revisit", 4, http + b"\r\n", "WARC-Refers-To: <urn:uuid:1>\r\nWARC-Payload-Digest: sha1:ABC\r\n"))
+    got = {r.record_id: r for r in read_archives(spark, str(tmp_path)).collect()}
+    assert {name: (r.url, r.record_type, r.payload and bytes(r.payload)) for name, r in got.items()} == {
+        "urn:uuid:1": ("http://a/1", "response", b"<p>one"), "urn:uuid:3": ("http://a/3", "response", b"two"), "urn:uuid:4": ("http://a/4", "revisit", None)}
+    assert {r.page_id for r in got.values()} == {None} and got["urn:uuid:4"].payload_digest == "sha1:ABC"
