@@ -28,6 +28,7 @@ LENGTH = 4096
 CLASSES = 64  # document lengths are told apart in steps of LENGTH / CLASSES
 DEPTH = 4  # most documents in a combination
 END = 2
+WORDS_KEPT = 300_000  # different words whose ids a task remembers; bounds its memory
 BLOCK_BYTES = 16 << 20
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -58,13 +59,13 @@ class _WordIds(dict):
             ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         else:
             ids = b"".join([self.parts.get(p) or self.part(p) for p in self.split.findall(self.tokenizer.normalizer.normalize_str(text))])
-        if len(self) >= 1_000_000:  # bounds the memory; words that recur come back
+        if len(self) >= WORDS_KEPT:  # bounds the memory; words that recur come back
             self.clear()
         self[word] = ids
         return ids
 
     def part(self, part: str) -> bytes:
-        if len(self.parts) >= 1_000_000:
+        if len(self.parts) >= WORDS_KEPT:
             self.parts.clear()
         mapped = self.alphabet.pre_tokenize_str(part)[0][0]
         ids = self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(mapped)], "<u4").tobytes()
