@@ -5,7 +5,7 @@ from pyspark.sql import types as T
 
 from tessera.plans import sensors, wiki
 from tessera.sources.files import read_adjacency, read_delimited, read_tolerant, read_zone_matrices
-from tessera.sources.sinks import write_adjacency, write_delimited
+from tessera.sources.sinks import write_adjacency, write_delimited, write_report
 from tessera.sources.tables import read_readings
 
 ABC = T.StructType([T.StructField(c, T.LongType()) for c in "abc"])
@@ -82,3 +82,18 @@ def test_adjacency_blank_targets_count_toward_out_degree(spark, tmp_path):
     history, _ = wiki.pagerank_ranks(nodes, edges, steps=8)
     ranks = {r.title: round(r.rank, 7) for r in history[8].collect()}
     assert ranks == {"A": 0.0693376, "B": 0.0523085, "C_c": 0.0745961, "D": 0.0375}
+
+
+def test_report_of_high_ranks_is_written_in_order(spark, tmp_path):
+    """Two hubs that all other pages link to stand out; the written report lists them by rank."""
+    pages = [f"p{i}" for i in range(40)]
+    edges = [(p, "hub") for p in pages] + [(p, "second") for p in pages[:30]]
+    nodes = spark.createDataFrame([(t,) for t in [*pages, "hub", "second"]], "title string")
+    history, n = wiki.pagerank_ranks(nodes, spark.createDataFrame(edges, "src string, dst string"), steps=1)
+    report = wiki.rank_report(history[1], n)
+    base, share = 0.15 / 42, 0.85 / 42
+    want = [("hub", base + share * (30 / 2 + 10)), ("second", base + share * 30 / 2)]
+    write_report(report.select("title", "rank"), str(tmp_path / "report"), [F.desc("rank"), F.asc("title")])
+    lines = [line.split("\t") for part in sorted((tmp_path / "report").glob("part-*")) for line in part.read_text().splitlines()]
+    assert [title for title, _ in lines] == [title for title, _ in want]
+    assert all(abs(float(rank) - expected) < 1e-12 for (_, rank), (_, expected) in zip(lines, want))
