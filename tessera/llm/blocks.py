@@ -5,7 +5,8 @@ it holds (a word, an n-gram, a window of words) once, with a value; all blocks'
 key are then reduced, and a block gets back only the keys whose corpus-wide value differs
 from its own. A key that a third of all documents share is one entry per block, so no key
 makes a task large. Keys travel as binary arrays split by key range: never more rows than
-keys, and far fewer while the corpus is small.
+keys, and far fewer while the corpus is small. A task takes many blocks or key ranges, one after
+another, so the number of tasks is the session's setting.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def count_blocks(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_B
 
 def in_blocks(docs: DataFrame, blocks: int, key: str = "doc_id") -> DataFrame:
     """``docs`` with a column ``block``, the rows of a block in one partition."""
-    return docs.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")).repartition(blocks, "block")
+    return docs.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")).repartition("block")
 
 
 def distinct(keys: np.ndarray, values: np.ndarray, reduce: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +69,7 @@ def unpack(column: pa.ChunkedArray, dtype: np.dtype, width: int = 1) -> np.ndarr
     return flat.reshape(-1, width) if width > 1 else flat
 
 
-def settle(sent: DataFrame, parts: int, reduce: np.ufunc, dtype: type, width: int = 1) -> DataFrame:
+def settle(sent: DataFrame, reduce: np.ufunc, dtype: type, width: int = 1) -> DataFrame:
     """Reduce the values of each key over all blocks; return to each block the keys whose
     value changed by it."""
 
@@ -85,7 +86,38 @@ def settle(sent: DataFrame, parts: int, reduce: np.ufunc, dtype: type, width: in
         return pa.table({"block": table["block"], "part": table["part"], "keys": packed(keys[news], cut),
                          "values": packed(settled[news], cut)})
 
-    return sent.repartition(parts, "part").groupBy("part").applyInArrow(solve, REPLY)
+    return sent.groupBy("part").applyInArrow(solve, REPLY)
+
+
+def add_up(sent: DataFrame) -> DataFrame:
+    """Add the counts of each key over all blocks. A block gets back one row for each row it sent:
+    ``keys`` is that row's first key, ``values`` what the other blocks add to the count of each of
+    its keys. Most keys are those of one block, so these rows are mostly zeros and compress well."""
+
+    def solve(table: pa.Table) -> pa.Table:
+        data, at = text_bytes(table["keys"])
+        keys, counts, at = data.view(np.uint64), unpack(table["values"], np.int64), at // 8
+        order = np.argsort(keys)
+        first = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]])
+        others = np.empty_like(counts)
+        others[order] = np.repeat(np.add.reduceat(counts[order], first), np.diff(np.r_[first, len(keys)]))
+        return pa.table({"block": table["block"], "part": table["part"], "keys": packed(keys[at[:-1]], np.arange(len(at))),
+                         "values": packed(others - counts, at)})
+
+    return sent.groupBy("part").applyInArrow(solve, REPLY)
+
+
+def add_others(keys: np.ndarray, counts: np.ndarray, replies: pa.Table) -> None:
+    """Add to a block's ``counts`` what ``add_up`` returned for its sorted distinct ``keys``.
+    Replies that begin with another key belong to other keys of the block."""
+    if not len(keys) or not replies.num_rows:
+        return
+    begins = unpack(replies["keys"], np.uint64)
+    start = np.minimum(np.searchsorted(keys, begins), len(keys) - 1)
+    others, at = text_bytes(replies["values"])
+    others, at = others.view(np.int64), at // 8
+    for row in np.flatnonzero(keys[start] == begins).tolist():
+        counts[start[row]:start[row] + at[row + 1] - at[row]] += others[at[row]:at[row + 1]]
 
 
 def apply_news(keys: np.ndarray, values: np.ndarray, replies: pa.Table, dtype: type, width: int = 1) -> np.ndarray:

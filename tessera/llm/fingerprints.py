@@ -54,13 +54,14 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when((a == "") | (b == ""), (a == b).cast("double")).otherwise(same / F.lit(float(slots)))
 
 
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
+def fingerprint_documents(docs: DataFrame, edited: Column | None = None) -> DataFrame:
     """Fingerprint each text, an edited copy of it and the next document's text.
 
     The next document has the next smaller ``doc_id`` (after the smallest comes the largest). The
     edited text has its last half replaced by as many characters from the start of the next
     document. Returns ``doc_id, n_chars, edited_text, fingerprint, edited_fingerprint,
-    near_edited, near_next``. A missing text is empty; texts without words have an empty
+    near_edited, near_next``. ``edited``, an expression over ``edited_text``, takes that column's
+    place: a digest, say, is made where the text is, which then needn't be kept. A missing text is empty; texts without words have an empty
     fingerprint. Rows without ``doc_id`` are left out; of rows that repeat a ``doc_id``, the
     first text in order counts. Other columns are ignored.
     """
@@ -72,17 +73,20 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     taker = placed.crossJoin(ends).select(
         F.col("doc_id").alias("next_id"), F.coalesce("_next_doc_id", "low.doc_id").alias("doc_id"),
         F.floor(F.coalesce("_next_size", "low.size") / 2).cast("int").alias("taken"))
-    starts = docs.withColumnRenamed("doc_id", "next_id").join(taker, "next_id").select("doc_id", "next_id", "taken", F.expr("substring(text, 1, taken)").alias("start"))
+    starts = docs.withColumnRenamed("doc_id", "next_id").join(taker, "next_id").select("doc_id", "taken", F.expr("substring(text, 1, taken)").alias("start"))
     both = docs.join(starts, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
     both = both.withColumn("edited_text", F.expr("concat(substring(text, 1, cast(n_chars as int) - taken), start)"))
     versions = both.select("doc_id", F.explode(F.array(
         F.struct(F.lit(False).alias("edited"), "text"), F.struct(F.lit(True).alias("edited"), F.col("edited_text").alias("text")))).alias("version"))
     printed = fingerprints(versions.select("doc_id", "version.*"), ["doc_id", "edited"]).groupBy("doc_id").agg(
         F.max(F.when(~F.col("edited"), F.col("fingerprint"))).alias("fingerprint"),
-        F.max(F.when(F.col("edited"), F.col("fingerprint"))).alias("edited_fingerprint")).checkpoint()
-    found = both.drop("text", "start", "taken").join(printed, "doc_id", "left").na.fill("", ["fingerprint", "edited_fingerprint"])
-    following = printed.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    found = found.join(following, "next_id", "left").na.fill("", ["next_fingerprint"])
+        F.max(F.when(F.col("edited"), F.col("fingerprint"))).alias("edited_fingerprint"))
+    # Both sides read the same exchange of texts, and only what is returned of a text goes on from here.
+    kept = both.select("doc_id", "n_chars", (F.col("edited_text") if edited is None else edited).alias("edited_text"))
+    found = kept.join(printed, "doc_id", "left").na.fill("", ["fingerprint", "edited_fingerprint"]).checkpoint()
+    following = found.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    following = taker.select("doc_id", "next_id").join(following, "next_id").drop("next_id")
+    found = found.join(following, "doc_id")
     return found.select("doc_id", "n_chars", "edited_text", "fingerprint", "edited_fingerprint",
                         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
@@ -90,5 +94,5 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents and their edited copies."""
-    found = fingerprint_documents(spark.read.parquet(table_path(data_dir, "documents")))
-    return found.withColumn("edited_text", F.sha2("edited_text", 256)).withColumnRenamed("edited_text", "edited_sha256")
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    return fingerprint_documents(docs, F.sha2("edited_text", 256)).withColumnRenamed("edited_text", "edited_sha256")

@@ -160,11 +160,8 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER) -> Da
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         first, levels = levels_of(table)
-        keys, counts = blocks.unpack(replies["keys"], np.uint64), blocks.unpack(replies["values"], np.int64)
         for level in levels:
-            at = np.minimum(np.searchsorted(level.keys, keys), max(len(level.keys) - 1, 0))
-            mine = level.keys[at] == keys if len(level.keys) else np.zeros(len(keys), bool)
-            level.counts[at[mine]] = counts[mine]
+            blocks.add_others(level.keys, level.counts, replies)
         text = levels[0].index
         known = levels[0].counts[text]
         base = np.log10((known + ADDED) / (train_tokens + ADDED * (vocabulary + 1)))
@@ -176,7 +173,7 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER) -> Da
             "score": pa.array(Automaton(levels, train_tokens, vocabulary).walk(text, first)),
         })
 
-    counts = blocks.settle(dealt.groupBy("block").applyInArrow(ask, blocks.REPLY), n, np.add, np.int64)
+    counts = blocks.add_up(dealt.groupBy("block").applyInArrow(ask, blocks.REPLY))
     return dealt.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, SCORES)
 
 

@@ -91,9 +91,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
         return pa.table({"doc_id": pa.array(doc), "n_words": pa.array(np.diff(words.first)), "n_removed": pa.array(removed),
                          "kept_text": pa.array(texts, pa.binary()).cast(pa.string())})
 
-    anchors = blocks.settle(dealt.groupBy("block").applyInArrow(find_anchors, blocks.REPLY), n, np.add, np.uint32)
+    anchors = blocks.settle(dealt.groupBy("block").applyInArrow(find_anchors, blocks.REPLY), np.add, np.uint32)
     windows = dealt.groupBy("block").cogroup(anchors.groupBy("block")).applyInArrow(extend_anchors, blocks.REPLY)
-    earlier = blocks.settle(windows, n, np.minimum, np.int64)
+    earlier = blocks.settle(windows, np.minimum, np.int64)
     return dealt.groupBy("block").cogroup(earlier.groupBy("block")).applyInArrow(cut, RESULT)
 
 
