@@ -9,13 +9,11 @@ per training year) and solve whole Arrow batches of series at once in a pandas U
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from tessera.operators.partitioning import spread
 
@@ -88,56 +86,60 @@ def ridge_features(panel: DataFrame, keys: list[str], features: list[str], first
 
 # --------------------------------------------------------------------------- classification tree
 
-def _gini(counts: np.ndarray) -> float:
-    total = counts.sum()
-    if total == 0:
-        return 0.0
-    p = counts / total
-    return 1.0 - float((p * p).sum())
-
-
-def tree_extrapolate(xs: np.ndarray, ys: np.ndarray, max_depth: int) -> float:
-    """Class a Gini classification tree on one feature gives to a value beyond every x.
-
-    Such a value always takes the right branch, so only the right-most path is grown:
-    at each impure node the split with the lowest weighted Gini (ties to the lowest
-    threshold) is chosen, until the depth limit or a pure node. The leaf predicts its
-    most frequent class, ties to the smallest.
+@F.arrow_udf(T.DoubleType())
+def tree_predict(points: pa.Array, depth: pa.Array) -> pa.Array:
+    """Class that a Gini classification tree on one feature gives to a value beyond every x, for a
+    batch of series at once. ``points`` lists rows [x, y] of each series. Null without points.
+
+    Such a value always takes the right branch, so only the right-most path is grown: at each
+    impure node the split with the lowest weighted Gini (ties to the lowest threshold) is chosen,
+    until the depth limit or a pure node. The leaf predicts its most frequent class, ties to the
+    smallest. A node is the end of its series from ``start`` on, and the sum of squared class
+    counts on either side of a cut, which gives the Gini, is a running sum over its points.
     """
-    order = np.argsort(xs, kind="stable")
-    xs, ys = xs[order], ys[order]
-    classes = np.unique(ys)
-    depth = 0
-    while depth < max_depth and len(np.unique(ys)) > 1:
-        best, best_cut = None, None
-        for cut in range(1, len(xs)):
-            if xs[cut] == xs[cut - 1]:
-                continue
-            left, right = ys[:cut], ys[cut:]
-            lc = np.array([(left == c).sum() for c in classes], dtype=float)
-            rc = np.array([(right == c).sum() for c in classes], dtype=float)
-            score = (len(left) * _gini(lc) + len(right) * _gini(rc)) / len(ys)
-            if best is None or score < best - 1e-12:
-                best, best_cut = score, cut
-        if best_cut is None:
-            break
-        xs, ys = xs[best_cut:], ys[best_cut:]
-        depth += 1
-    values, counts = np.unique(ys, return_counts=True)
-    return float(values[np.argmax(counts)])
-
-
-def _tree_batch(points: pd.Series, depth: pd.Series) -> pd.Series:
     out = np.full(len(points), np.nan)
-    for i, (pts, d) in enumerate(zip(points, depth)):
-        if pts is None or len(pts) == 0:
-            continue
-        m = np.array([np.asarray(p, dtype=float) for p in pts])
-        out[i] = tree_extrapolate(m[:, 0], m[:, 1], int(d))
-    return pd.Series(out)
-
-
-tree_predict = pandas_udf(_tree_batch, T.DoubleType())
+    series = pc.list_parent_indices(points).to_numpy()
+    if not len(series):
+        return pa.array(out, from_pandas=True)
+    x, y = points.flatten().flatten().to_numpy(zero_copy_only=False).reshape(len(series), 2).T
+    order = np.lexsort((x, series))
+    x, y, series = x[order], y[order], series[order]
+    fit, series = np.unique(series, return_inverse=True)
+    first = np.searchsorted(series, np.arange(len(fit)))
+    end = np.r_[first[1:], len(x)]
+    values, kind = np.unique(y, return_inverse=True)
+    kind = np.unique(series * len(values) + kind, return_inverse=True)[1]  # a number for each class of each series
+    by_kind = np.argsort(kind, kind="stable")
+    seen = np.empty(len(x), np.int64)  # earlier points of the same series and class
+    seen[by_kind] = np.arange(len(x)) - np.searchsorted(kind[by_kind], kind[by_kind])
+    at, start = np.arange(len(x)), first.copy()
+    limit = depth.take(pa.array(fit)).to_numpy()
+
+    def before(steps: np.ndarray) -> np.ndarray:
+        """Sum of the earlier steps in the series."""
+        total = np.cumsum(steps) - steps
+        return total - total[first][series]
+
+    for level in range(int(limit.max())):
+        inside = at >= start[series]
+        size = np.bincount(kind[inside], minlength=kind.max() + 1)[kind]
+        earlier = seen - np.bincount(kind[~inside], minlength=kind.max() + 1)[kind]
+        left = before(np.where(inside, 2 * earlier + 1, 0))
+        after = np.where(inside, 2 * (size - earlier) - 1, 0)
+        right = np.add.reduceat(after, first)[series] - before(after)
+        cut = inside & (at > start[series]) & np.r_[False, x[1:] != x[:-1]]
+        purity = np.where(cut, left / np.maximum(at - start[series], 1) + right / (end[series] - at), -1.0)
+        best = np.maximum.reduceat(purity, first)
+        impure = np.add.reduceat(inside & (size < (end - start)[series]), first) > 0
+        chosen = np.minimum.reduceat(np.where(purity >= best[series] - 1e-9, at, len(x)), first)
+        grows = impure & (best >= 0) & (level < limit)
+        if not grows.any():
+            break
+        start = np.where(grows, chosen, start)
+    size = np.bincount(kind[at >= start[series]], minlength=kind.max() + 1)[kind]
+    leaf = np.lexsort((y, -size, series))
+    out[fit] = y[leaf[first]]
+    return pa.array(out, from_pandas=True)
 
 
 def tree_forecast(panel: DataFrame, keys: list[str], first: int, last: int, target: int,

@@ -6,7 +6,7 @@ the de-duplication (they give the same result and shrink the shuffle on event_id
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import (
@@ -155,18 +155,18 @@ def event_box_series(spark: SparkSession, data_dir: str) -> DataFrame:
     trials = read_trials(spark, data_dir)
     nested = nest_series(box_year_counts(read_events(spark, data_dir), trials), trials)
     path = run_dir(spark, "event_box_series") + "/series"
-    nested.write.mode("errorifexists").parquet(path)
+    written = Observation()  # taken while the table is written, so that it is computed once
+    nested.observe(written, *_checksum(nested)).write.mode("errorifexists").parquet(path)
     back = spark.read.parquet(path)
-    if fingerprint(nested) != fingerprint(back):
+    if written.get != back.agg(*_checksum(back)).first().asDict():
         raise AssertionError("nested series did not round-trip")
     return back
 
 
-def fingerprint(df: DataFrame) -> tuple:
-    """Order-independent fingerprint of a table: row count and the sum of 64-bit row hashes."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h")).first()
-    return row["n"], row["h"]
+def _checksum(df: DataFrame) -> list[Column]:
+    """Aggregates that don't depend on the order of rows: their number and the sum of their hashes."""
+    hashed = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    return [F.count(F.lit(1)).alias("rows"), F.sum(hashed).alias("hashes")]
 
 
 def count_map_text(panel: DataFrame) -> DataFrame:

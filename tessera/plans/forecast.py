@@ -128,23 +128,23 @@ correlate_blocks = F.pandas_udf(_correlate_batch, T.ArrayType(T.StructType([
 def cross_correlation(df: DataFrame, group: str, index: str, a: str, b: str, block: int = 4096) -> DataFrame:
     """Unnormalised c[k] = sum_i a[i+k] * b[i] at every lag -(m-1)..(m-1), per group.
 
-    Indices are cut into blocks of ``block`` values; every pair of blocks of one group is
-    correlated in numpy and the partial sums are added per lag in Spark. Work is quadratic
-    in the series length, as the full set of lags is.
+    Indices start at 0 and are cut into blocks of ``block`` values; every pair of blocks of one
+    group is correlated in numpy and the partial sums are added per lag in Spark. A block is sent
+    to each partner by number, so the pairs of a large group are spread over tasks. Work is
+    quadratic in the series length, as the full set of lags is.
     """
-    blocked = df.withColumn("_block", F.floor(F.col(index) / block))
-    sides = blocked.groupBy(group, "_block").agg(
+    sides = df.groupBy(group, F.floor(F.col(index) / block).alias("_block")).agg(
         F.collect_list(F.col(index)).alias("_idx"),
         F.collect_list(F.col(a).cast("double")).alias("_a"),
         F.collect_list(F.col(b).cast("double")).alias("_b"))
-    left = sides.select(group, F.col("_idx").alias("_ai"), F.col("_a").alias("_av"))
-    right = sides.select(group, F.col("_idx").alias("_bi"), F.col("_b").alias("_bv"))
-    partial = spread(left.join(right, group)).select(
+    m = df.groupBy(group).agg(F.count(F.lit(1)).alias("_m"), F.floor(F.max(index) / block).alias("_last"))
+    left = sides.join(m, group).select(group, F.explode(F.sequence(F.lit(0).cast("long"), "_last")).alias("_block"),
+                                       F.col("_idx").alias("_ai"), F.col("_a").alias("_av"))
+    right = sides.select(group, "_block", F.col("_idx").alias("_bi"), F.col("_b").alias("_bv"))
+    partial = spread(left.join(right, [group, "_block"])).select(
         group, F.explode(correlate_blocks("_ai", "_av", "_bi", "_bv")).alias("_p"))
-    m = df.groupBy(group).agg(F.count(F.lit(1)).alias("_m"))
-    out = (partial.groupBy(group, F.col("_p.lag").alias("lag")).agg(F.sum("_p.c").alias("c"))
-           .join(m, group).where(F.abs("lag") < F.col("_m")).drop("_m"))
-    return out
+    return (partial.groupBy(group, F.col("_p.lag").alias("lag")).agg(F.sum("_p.c").alias("c"))
+            .join(m, group).where(F.abs("lag") < F.col("_m")).drop("_m", "_last"))
 
 
 def forecast_cross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

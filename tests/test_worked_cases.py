@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import right_closed_bin
-from tessera.operators.series_models import ridge_trend, adaptive_alpha, tree_extrapolate
+from tessera.operators.series_models import ridge_trend, adaptive_alpha, tree_forecast
 from tessera.operators.spatial import box_join
 from tessera.plans import digits, forecast, sensors, wiki
 from tessera.plans.forecast import cross_correlation
@@ -125,14 +125,14 @@ def test_trend_ridge_examples(spark):
     assert raw.forecast == pytest.approx(-1.706494, abs=1e-6)
 
 
-def test_tree_extrapolates_right_most_leaf():
-    import numpy as np
+def test_tree_extrapolates_right_most_leaf(spark):
+    def last_leaf(counts, depth):
+        return tree_forecast(_panel(spark, counts + [0]), ["trial_id", "event_type"], 2003, 2013, 2014, depth).first().forecast
 
-    xs = np.arange(2003, 2014, dtype=float)
-    assert tree_extrapolate(xs, np.array([1, 1, 2, 2, 3, 3, 4, 4, 5, 5, 7], dtype=float), 8) == 7.0
+    assert last_leaf([1, 1, 2, 2, 3, 3, 4, 4, 5, 5, 7], 8) == 7.0
     # Depth 1: the best Gini split isolates {1, 1}; the right leaf ties 2, 3, 4, 5 -> 2.
-    assert tree_extrapolate(xs, np.array([1, 1, 2, 2, 3, 3, 4, 4, 5, 5, 7], dtype=float), 1) == 2.0
-    assert tree_extrapolate(xs, np.zeros(11), 8) == 0.0
+    assert last_leaf([1, 1, 2, 2, 3, 3, 4, 4, 5, 5, 7], 1) == 2.0
+    assert last_leaf([0] * 11, 8) == 0.0
 
 
 def test_cross_correlation_example(spark):
