@@ -1,10 +1,10 @@
 """Exact k-nearest-neighbour join on dense vectors.
 
-Candidates are grouped around pivots, a few dozen of their own vectors, and by their distance
-to the pivot; large groups are cut into blocks of bounded size. Each query first meets one
-block near to it, and its k-th distance there bounds the distances that still matter. By the
-triangle inequality, a group whose vectors all lie farther from a pivot, or nearer to it, than
-the query by more than that bound can't hold a neighbour, so the query never travels there.
+Candidates are grouped around pivots, at most a few hundred of their own vectors, and by their distance
+to the pivot; large groups are cut into blocks of bounded size. A query's k-th distance to a
+sample of the candidates bounds the distances that still matter. By the triangle inequality, a
+group whose vectors all lie farther from a pivot, or nearer to it, than the query by more than
+that bound can't hold a neighbour, so the query never travels there.
 The blocks left are scored with numpy matrix products, and only a local top-k per query leaves
 a task. No block, query or candidate set is ever gathered whole into one task.
 
@@ -26,50 +26,55 @@ from pyspark.sql import functions as F
 from tessera.operators.partitioning import spread_count
 
 NEIGHBOR_SCHEMA = "query_id long, rank int, cand_id long, distance double"
-PIVOTS, RINGS = 64, 16  # there are at most PIVOTS * RINGS groups, whatever the number of candidates
+PIVOTS, RINGS = 256, 4  # there are at most PIVOTS * RINGS groups, whatever the number of candidates
+SAMPLE = 1024  # candidates that every task knows, the pivots among them
 
 
 class Groups:
-    """Where the groups of candidates lie: group ``pivot * RINGS + ring`` has the vectors nearest
-    to that pivot, at a distance of ``ring`` to ``ring + 1`` widths (the last ring has no end)."""
+    """Where the groups of candidates lie: group ``pivot * RINGS + ring`` has the vectors nearest to
+    that pivot whose distance to it is between two quartiles of such distances in the sample."""
 
-    def __init__(self, pivots: np.ndarray, k: int):
-        self.pivots, self.k = pivots, k
-        apart = self._distances(pivots)
-        self.width = float(np.median(apart[apart > 0])) / RINGS * 2 if (apart > 0).any() else 1.0
-        self.sizes = np.zeros(len(pivots) * RINGS, np.int64)
+    def __init__(self, sample: np.ndarray, pivots: int):
+        self.sample, self.pivots = sample, sample[:pivots]
+        near = self._distances(sample).min(axis=1)
+        self.edges = np.quantile(near, np.arange(1, RINGS) / RINGS)
+        self.sizes = np.zeros(len(self.pivots) * RINGS, np.int64)
 
     def _distances(self, vectors: np.ndarray) -> np.ndarray:
         return np.stack([np.sqrt(((vectors - p) ** 2).sum(axis=1)) for p in self.pivots], axis=1)
 
-    def _of(self, vectors: pa.Array) -> np.ndarray:
+    def _matrix(self, vectors: pa.Array) -> np.ndarray:
         flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(float)
-        return self._distances(flat.reshape(len(vectors), self.pivots.shape[1]))
+        return flat.reshape(len(vectors), self.pivots.shape[1])
 
     def _gaps(self, away: np.ndarray) -> np.ndarray:
         """The least distance that a query so far from the pivots can have to each group."""
-        inner = np.arange(RINGS) * self.width
-        outer = np.r_[inner[1:], np.inf]
+        inner, outer = np.r_[0, self.edges], np.r_[self.edges, np.inf]
         away = away[:, :, None]
         return np.maximum(np.maximum(inner - away, away - outer), 0).reshape(len(away), -1)
 
     def home(self, vectors: pa.Array) -> pa.Array:
         """The group each candidate belongs to."""
-        away = self._of(vectors)
+        away = self._distances(self._matrix(vectors))
         pivot = away.argmin(axis=1)
-        ring = np.minimum(away[np.arange(len(away)), pivot] // self.width, RINGS - 1)
+        ring = np.searchsorted(self.edges, away.min(axis=1), side="right")
         return pa.array((pivot * RINGS + ring).astype(np.int32))
 
-    def near(self, vectors: pa.Array) -> pa.Array:
-        """A group near to each query that has at least k vectors, if there is one."""
-        away = self._of(vectors)
-        cost = np.where(self.sizes >= self.k, self._gaps(away) + np.repeat(away, RINGS, axis=1), np.inf)
-        return pa.array(cost.argmin(axis=1).astype(np.int32))
-
-    def reached(self, vectors: pa.Array, bound: pa.Array) -> pa.Array:
-        """All groups that may have a vector within ``bound`` of each query."""
-        bound = bound.to_numpy(zero_copy_only=False)[:, None]
-        hit = (self._gaps(self._of(vectors)) <= bound * (1 + 1e-9) + 1e-9 * self.width) & (self.sizes > 0)
+    def bound(self, vectors: np.ndarray, k: int) -> np.ndarray:
+        """A distance within which each vector has k candidates, or infinity."""
+        if len(self.sample) < k:
+            return np.full(len(vectors), np.inf)
+        squares = (vectors ** 2).sum(axis=1)[:, None] + (self.sample ** 2).sum(axis=1) - 2 * vectors @ self.sample.T
+        kth = self.sample[np.argpartition(squares, k - 1, axis=1)[:, :k]]  # exact distances to k of them
+        return np.sqrt(((kth - vectors[:, None]) ** 2).sum(axis=2)).max(axis=1)
+
+    def reached(self, vectors: pa.Array, k: pa.Array) -> pa.Array:
+        """All groups that may hold one of the k nearest candidates of each query."""
+        if not len(vectors):
+            return pa.array([], pa.list_(pa.int32()))
+        queries = self._matrix(vectors)
+        bound = self.bound(queries, k[0].as_py())[:, None]
+        hit = (self._gaps(self._distances(queries)) <= bound + 1e-9 * (bound + self.edges[-1])) & (self.sizes > 0)
         offsets = np.r_[0, np.cumsum(hit.sum(axis=1))].astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.nonzero(hit)[1].astype(np.int32)))
 
@@ -100,12 +105,13 @@ def _local_top_k(k: int):
     return run
 
 
-def candidate_groups(candidates: DataFrame, k: int, id_col: str, vec_col: str) -> Groups | None:
-    """Pivots and group sizes of ``candidates``; None if there are none."""
-    first = candidates.orderBy(F.xxhash64(id_col), id_col).select(vec_col).limit(PIVOTS).collect()
+def candidate_groups(candidates: DataFrame, id_col: str, vec_col: str, block_rows: int) -> Groups | None:
+    """Sample and group sizes of ``candidates``; None if there are none."""
+    first = candidates.orderBy(F.xxhash64(id_col), id_col).select(vec_col).limit(SAMPLE).collect()
     if not first:
         return None
-    groups = Groups(np.array([row[0] for row in first], float), k)
+    pivots = math.ceil(candidates.count() / (block_rows * RINGS))  # groups smaller than a block don't pay
+    groups = Groups(np.array([row[0] for row in first], float), min(pivots, PIVOTS))
     home = F.arrow_udf(groups.home, "int")
     for row in candidates.groupBy(home(vec_col).alias("group")).count().collect():  # at most PIVOTS * RINGS rows
         groups.sizes[row["group"]] = row["count"]
@@ -119,7 +125,7 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, id_col: str = "v
     All vectors must have the same length. With fewer than k candidates, all of them are returned.
     """
     spark = queries.sparkSession
-    groups = candidate_groups(candidates, k, id_col, vec_col)
+    groups = candidate_groups(candidates, id_col, vec_col, block_rows)
     if groups is None:
         return spark.createDataFrame([], NEIGHBOR_SCHEMA)
     parts = spark.createDataFrame([(i, math.ceil(n / block_rows)) for i, n in enumerate(groups.sizes.tolist()) if n], "group int, parts int")
@@ -129,21 +135,13 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, id_col: str = "v
     queries = queries.select(F.col(id_col).alias("id"), F.col(vec_col).alias("v"))
     placed = candidates.select(F.col(id_col).alias("id"), F.col(vec_col).alias("v"), F.arrow_udf(groups.home, "int")(vec_col).alias("group"))
     blocks = placed.join(parts, "group").groupBy("group", F.pmod(by_id, "parts").alias("part")).agg(F.collect_list(F.struct("id", "v")).alias("c"))
+    visits = queries.withColumn("group", F.explode(F.arrow_udf(groups.reached, "array<int>")("v", F.lit(k)))).join(parts, "group")
+    visits = visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    together = visits.groupBy("group", "part", F.pmod(by_id, F.lit(chunks)).alias("chunk")).agg(F.collect_list(F.struct("id", "v")).alias("q"))
+    # The scoring is CPU-bound: deal the pairs over all cores rather than letting adaptive
+    # execution pack the (byte-small) pairs together.
+    pairs = together.join(blocks, ["group", "part"]).repartition(spread_count(spark), "group", "part", "chunk")
+    local = pairs.select("q", "c").mapInPandas(_local_top_k(k), "query_id long, cand_id long, sq_distance double")
     best = Window.partitionBy("query_id").orderBy("sq_distance", "cand_id")
-
-    def nearest(visits: DataFrame) -> DataFrame:
-        """The k nearest candidates among the blocks that each query visits."""
-        together = visits.groupBy("group", "part", F.pmod(by_id, F.lit(chunks)).alias("chunk")).agg(F.collect_list(F.struct("id", "v")).alias("q"))
-        # The scoring is CPU-bound: deal the pairs over all cores rather than letting adaptive
-        # execution pack the (byte-small) pairs together.
-        pairs = together.join(blocks, ["group", "part"]).repartition(spread_count(spark), "group", "part", "chunk")
-        local = pairs.select("q", "c").mapInPandas(_local_top_k(k), "query_id long, cand_id long, sq_distance double")
-        return local.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-
-    near = queries.withColumn("group", F.arrow_udf(groups.near, "int")("v")).join(parts, "group")
-    bounds = nearest(near.withColumn("part", F.pmod(by_id, "parts"))).where(F.col("rank") == k)
-    bounds = bounds.select(F.col("query_id").alias("id"), F.sqrt("sq_distance").alias("bound"))
-    bounded = queries.join(bounds, "id", "left").na.fill(math.inf, ["bound"])
-    visits = bounded.select("id", "v", F.explode(F.arrow_udf(groups.reached, "array<int>")("v", "bound")).alias("group"))
-    visits = visits.join(parts, "group").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return nearest(visits).select("query_id", F.col("rank").cast("int"), "cand_id", F.sqrt("sq_distance").alias("distance"))
+    ranked = local.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("query_id", F.col("rank").cast("int"), "cand_id", F.sqrt("sq_distance").alias("distance"))
