@@ -68,7 +68,7 @@ def fingerprint_documents(docs: DataFrame, edited: Column | None = None) -> Data
     docs = docs.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min(F.coalesce("text", F.lit(""))).alias("text"))
     sizes = docs.select("doc_id", F.length("text").alias("size"), F.lit(0).alias("all"))
     placed = with_neighbors(sizes, "all", "doc_id", ["doc_id", "size"])
-    ends = sizes.agg(F.min_by(F.struct("doc_id", "size"), "doc_id").alias("low"))
+    ends = placed.agg(F.min_by(F.struct("doc_id", "size"), "doc_id").alias("low"))
     # Whose next document this is, and how many characters that one takes from it.
     taker = placed.crossJoin(ends).select(
         F.col("doc_id").alias("next_id"), F.coalesce("_next_doc_id", "low.doc_id").alias("doc_id"),
