@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -222,14 +224,23 @@ def _features(df: DataFrame) -> DataFrame:
     # the same optimisation problem as on raw pixels (w.x = (255 w).(x / 255)), only
     # better conditioned.
     scaled = F.transform("pixels", lambda x: x / PIXEL_SCALE)
-    return df.select(F.col("vec_id").alias("test_id"), F.col("label"),
-                     F.col("label").cast("double").alias("target"), array_to_vector(scaled).alias("features"))
+    return df.select(F.col("label").cast("double").alias("target"), array_to_vector(scaled).alias("features"))
 
 
 def _one_vs_rest(base, train: DataFrame, test: DataFrame) -> DataFrame:
     ovr = OneVsRest(classifier=base, labelCol="target", featuresCol="features", parallelism=len(LABELS))
-    pred = ovr.fit(_features(train)).transform(_features(test))
-    return pred.select("test_id", "label", F.col("prediction").cast("int").alias("prediction"))
+    models = ovr.fit(_features(train)).models
+    # Only the weights travel to the tasks. The fitted models also hold their training state, which can't always be sent.
+    weights = np.stack([model.coefficients.toArray() for model in models])
+    intercepts = np.array([model.intercept for model in models])
+
+    @F.arrow_udf("int")
+    def best_label(pixels: pa.Array) -> pa.Array:
+        flat = pixels.flatten().to_numpy(zero_copy_only=False) / PIXEL_SCALE
+        scores = flat.reshape(len(pixels), weights.shape[1]) @ weights.T + intercepts
+        return pa.array(scores.argmax(axis=1).astype(np.int32))
+
+    return test.select(F.col("vec_id").alias("test_id"), "label", best_label("pixels").alias("prediction"))
 
 
 def _penalty(train: DataFrame, c: float) -> float:
