@@ -24,10 +24,14 @@ from tessera.session import run_dir, table_path
 from tessera.sources.tables import SCHEMAS, read_trials
 
 
-def read_table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+BATCH_BYTES = 1 << 28  # files taken into one batch
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table of ``data_dir`` as a file stream (a single file or a folder of part files)."""
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader.option("maxBytesPerTrigger", BATCH_BYTES)
     files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + f"{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
@@ -75,7 +79,7 @@ def box_count_updates(events: DataFrame, trials: DataFrame) -> DataFrame:
 
 
 def stream_box_counts(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int | None = None) -> DataFrame:
     events = read_table_stream(spark, data_dir, "traffic_events", files_per_batch)
     run_to_end(box_count_updates(events, read_trials(spark, data_dir)), out, checkpoint)
     return current_table(spark, out, ["trial_id", "event_type", "year"]).select(
@@ -94,7 +98,7 @@ def hourly_profile_updates(readings: DataFrame) -> DataFrame:
 
 
 def stream_hourly_profile(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     readings = read_table_stream(spark, data_dir, "lane_readings", files_per_batch)
     run_to_end(hourly_profile_updates(readings), out, checkpoint)
     cur = current_table(spark, out, ["hour"])
@@ -111,7 +115,7 @@ def hourly_traffic_updates(log: DataFrame) -> DataFrame:
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     log = read_table_stream(spark, data_dir, "access_log", files_per_batch)
     run_to_end(hourly_traffic_updates(log), out, checkpoint)
     return current_table(spark, out, ["log_date", "hour"]).select(

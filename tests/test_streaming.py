@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from tessera.plans import events, sensors, weblog
-from tessera.sources.tables import read_table
+from tessera.sources.tables import SCHEMAS, read_table
 from tessera.streaming import jobs
 
 
@@ -55,3 +55,13 @@ def test_hourly_traffic_stream_counts_every_line(spark, sf01, tmp_path):
     expected = (log.withColumn("hour", weblog.hour_of()).groupBy("log_date", "hour")
                 .agg(F.count(F.lit(1)).alias("requests"), F.sum("size").alias("bytes")))
     assert_same_rows(result.collect(), [tuple(r) for r in expected.collect()])
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    rows = [(1, lane, f"2014-01-01T0{lane}:00:00", 1.0, 2.0, 3.0, None) for lane in range(6)]
+    readings = spark.createDataFrame(rows, SCHEMAS["lane_readings"])
+    readings.repartition(6, "lane_id").write.option("maxRecordsPerFile", 1).parquet(os.path.join(landing, "lane_readings.parquet"))
+    assert jobs.stream_hourly_profile(spark, landing, out, out + "/_checkpoint").count() == 6
+    batches = [name for name in os.listdir(out + "/updates") if name.startswith("batch=") and name != "batch=-1"]
+    assert len(batches) == 1
