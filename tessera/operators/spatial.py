@@ -11,14 +11,20 @@ meets every box that holds it.
 The exploded box side is small (boxes x a few cells). It is broadcast when its counted
 row count is under ``broadcast_rows`` (250k rows, about 20 MB); otherwise the join
 shuffles on the cell key and adaptive execution splits hot cells (skew join).
+
+The number of pairs grows with points times boxes. ``count_in_boxes`` gives the number of points
+in each box without making the pairs.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import in_box, present
+from tessera.operators.partitioning import spread_count
 
 CORNERS = ("nw_lat", "nw_lon", "se_lat", "se_lon")
 
@@ -109,3 +115,81 @@ def on_box_edge(lat: str = "latitude", lon: str = "longitude") -> F.Column:
         (F.col(lat) == F.col("se_lat")) | (F.col(lat) == F.col("nw_lat"))
         | (F.col(lon) == F.col("nw_lon")) | (F.col(lon) == F.col("se_lon"))
     )
+
+
+# ------------------------------------------------------------------------------ counts without pairs
+
+def _ranked_below(rank: np.ndarray, first: np.ndarray, last: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """For each range ``first <= place < last`` of ``rank``, how many of its values are below ``limit``.
+
+    Values are parted by one bit after another, highest first. A range stays a range in each part, so
+    every step handles all ranges at once.
+    """
+    found = np.zeros(len(limit), np.int64)
+    for bit in reversed(range(len(rank).bit_length())):
+        low = (rank >> bit & 1) == 0
+        lows = np.r_[0, np.cumsum(low)]
+        above = (limit >> bit & 1) == 1
+        first_low, last_low = lows[first], lows[last]
+        found += np.where(above, last_low - first_low, 0)
+        first = np.where(above, lows[-1] + first - first_low, first_low)
+        last = np.where(above, lows[-1] + last - last_low, last_low)
+        rank = np.r_[rank[low], rank[~low]]
+    return found
+
+
+def _count_inside(lat: np.ndarray, lon: np.ndarray, nw_lat: np.ndarray, nw_lon: np.ndarray,
+                  se_lat: np.ndarray, se_lon: np.ndarray) -> np.ndarray:
+    """How many of the points lie in each box, edges included."""
+    order = np.argsort(lon)
+    lon, lat = lon[order], lat[order]
+    by_lat = np.argsort(lat)
+    rank = np.empty(len(lat), np.int64)
+    rank[by_lat] = np.arange(len(lat))
+    first, last = np.searchsorted(lon, nw_lon, "left"), np.searchsorted(lon, se_lon, "right")
+    south, north = np.searchsorted(lat[by_lat], se_lat, "left"), np.searchsorted(lat[by_lat], nw_lat, "right")
+    below = _ranked_below(rank, np.tile(first, 2), np.tile(last, 2), np.r_[south, north])
+    return below[len(south):] - below[:len(south)]
+
+
+def count_in_boxes(points: DataFrame, boxes: DataFrame, by: list[str], box_id: str = "trial_id", lat: str = "latitude",
+                   lon: str = "longitude", slice_rows: int = 1_000_000, block_rows: int = 100_000) -> DataFrame:
+    """``box_id``, the columns ``by`` and ``n``: how many points of each kind lie in each box, where there are any.
+
+    A point's kind is its values of ``by``, none of them null. Where ``boxes`` has one of these columns too, a
+    box only counts points that agree with it. Other columns of ``points`` tell equal points apart when a large
+    kind is dealt over tasks. A task sorts up to about ``slice_rows`` points of one kind and looks up to about
+    ``block_rows`` boxes up in them, so the work grows with points plus boxes, not with the pairs.
+    """
+    spark = points.sparkSession
+    boxes = valid_boxes(boxes)
+    blocks = max(1, -(-boxes.count() // block_rows))
+    points = points.where(present(lat) & present(lon))
+    kinds = points.groupBy(*by).agg(F.ceil(F.count(F.lit(1)) / slice_rows).cast("int").alias("_slices"))
+    kinds = F.broadcast(kinds)  # one row for each kind
+    shared = [c for c in by if c in boxes.columns]
+    block = F.pmod(F.xxhash64(box_id, *CORNERS), F.lit(blocks)).cast("int")
+    asked = boxes.select(box_id, *CORNERS, *shared, block.alias("_block"))
+    asked = (asked.join(kinds, shared) if shared else asked.crossJoin(kinds)).withColumn(
+        "_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+    dealt = points.withColumn("_hash", F.xxhash64(*points.columns)).join(kinds, by).select(
+        *by, F.pmod("_hash", "_slices").cast("int").alias("_slice"), F.col(lat).alias("_lat"), F.col(lon).alias("_lon"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
+    keys = [*by, "_slice", "_block"]
+    types = dict(asked.dtypes)
+    schema = ", ".join(f"`{c}` {types[c]}" for c in [box_id, *by]) + ", n long"
+    asked = asked.select(*[F.col(c).alias(c) for c in [box_id, *CORNERS, *keys]])  # both sides come from ``points``: tell their columns apart
+
+    def count(key: tuple[pa.Scalar, ...], held: pa.Table, wanted: pa.Table) -> pa.Table:
+        if not held.num_rows or not wanted.num_rows:
+            n = np.zeros(wanted.num_rows, np.int64)
+        else:
+            n = _count_inside(held["_lat"].to_numpy(), held["_lon"].to_numpy(), *[wanted[c].to_numpy() for c in CORNERS])
+        some = np.flatnonzero(n)
+        kind = {c: pa.repeat(value, len(some)) for c, value in zip(by, key)}
+        return pa.table({box_id: wanted[box_id].take(pa.array(some)), **kind, "n": pa.array(n[some])})
+
+    # The tables are small in bytes and the counting is not: deal them over all cores.
+    sides = [side.repartition(spread_count(spark), *keys).groupBy(*keys) for side in (dealt, asked)]
+    counted = sides[0].cogroup(sides[1]).applyInArrow(count, schema)
+    return counted.groupBy(box_id, *by).agg(F.sum("n").alias("n"))

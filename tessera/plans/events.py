@@ -18,7 +18,7 @@ from tessera.functions.columns import (
     year_prefix,
 )
 from tessera.operators.ordering import slice_rows
-from tessera.operators.spatial import box_join, on_box_edge
+from tessera.operators.spatial import box_join, count_in_boxes, on_box_edge
 from tessera.session import run_dir
 from tessera.sources.tables import read_events, read_trials
 
@@ -56,8 +56,7 @@ def trial_boxes(trials: DataFrame) -> DataFrame:
 def box_year_counts(events: DataFrame, trials: DataFrame) -> DataFrame:
     """Events per (box, type, closing year); only observed combinations."""
     ev = typed_events(events).select("event_id", "event_type", "year", "latitude", "longitude")
-    pairs = box_join(ev, trial_boxes(trials))
-    return pairs.groupBy("trial_id", "event_type", "year").agg(F.count(F.lit(1)).alias("n"))
+    return count_in_boxes(ev, trial_boxes(trials), ["event_type", "year"])
 
 
 def type_year_grid(trials: DataFrame, first: int, last: int) -> DataFrame:
@@ -83,13 +82,13 @@ def dense_series(counts: DataFrame, trials: DataFrame,
 def month_counts(events: DataFrame, trials: DataFrame,
                  first: int = FORECAST_YEARS[0], last: int = FORECAST_YEARS[1]) -> DataFrame:
     """Per trial with a month: events of each type closed in that month of each year."""
-    ev = typed_events(events).withColumn("closed_month", two_digit_field("closed_tstamp", 6))
-    ev = ev.where(F.col("closed_month").isNotNull()).select(
-        "event_id", "event_type", "year", "closed_month", "latitude", "longitude")
+    ev = typed_events(events).withColumn("month", two_digit_field("closed_tstamp", 6))
+    ev = ev.where(F.col("month").isNotNull()).select(
+        "event_id", "event_type", "year", "month", "latitude", "longitude")
     boxes = trials.where(F.col("month").isNotNull()).select(
         "trial_id", "month", "nw_lat", "nw_lon", "se_lat", "se_lon")
-    pairs = box_join(ev, boxes).where(F.col("closed_month") == F.col("month"))
-    counts = pairs.groupBy("trial_id", "event_type", "year").agg(F.count(F.lit(1)).alias("n"))
+    counts = count_in_boxes(ev, boxes, ["event_type", "year", "month"])
+    counts = counts.groupBy("trial_id", "event_type", "year").agg(F.sum("n").alias("n"))
     monthly = trials.where(F.col("month").isNotNull()).select("trial_id", "month")
     panel = dense_series(counts, monthly, first, last)
     return panel.join(monthly, "trial_id").select("trial_id", "month", "event_type", "year", "n")
@@ -101,9 +100,9 @@ def type_totals(events: DataFrame, trials: DataFrame) -> DataFrame:
         events.select("event_id", "event_type", "latitude", "longitude")
         .where(F.col("event_type").isin(*EVENT_TYPES))
     )
-    pairs = box_join(ev, trial_boxes(trials))
-    per_box = pairs.groupBy("trial_id").agg(
-        *[F.count_if(F.col("event_type") == t).alias(t) for t in EVENT_TYPES])
+    counts = count_in_boxes(ev, trial_boxes(trials), ["event_type"])
+    per_box = counts.groupBy("trial_id").agg(
+        *[F.sum(F.when(F.col("event_type") == t, F.col("n"))).alias(t) for t in EVENT_TYPES])
     out = trials.select("trial_id").join(per_box, "trial_id", "left")
     return out.select("trial_id", *[F.coalesce(t, F.lit(0)).cast("long").alias(t) for t in EVENT_TYPES])
 
