@@ -4,7 +4,11 @@ Each job reads a table as a stream of files, keeps exact running aggregates in t
 state store, and writes every micro-batch's updated rows to an upsert log keyed by
 batch id. The write of a batch is idempotent (a retried batch overwrites its own
 folder), and the checkpoint records which files were consumed, so a stop and restart
-neither loses nor double-counts rows. The current table is the latest row per key.
+neither loses nor double-counts rows. The current table is the latest row per key; for
+box counts, whose batches hold the counts of new events only, it is their sum.
+
+A batch takes files up to a total size, not one file: every batch has a fixed cost, which
+many small files would multiply.
 
 Exact de-duplication of repeated rows needs one state entry per distinct key for as
 long as repeats may arrive (no watermark: late rows must still count); use the RocksDB
@@ -13,17 +17,20 @@ state store provider for large state.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tessera.functions.columns import EVENT_TYPES, hour_after_t, present, year_prefix
-from tessera.operators.spatial import box_join
+from tessera.operators.spatial import count_in_boxes
+from tessera.plans.events import trial_boxes
 from tessera.plans.weblog import hour_of
 from tessera.session import run_dir, table_path
 from tessera.sources.tables import SCHEMAS, read_trials
 
-
 BATCH_BYTES = 1 << 28  # files taken into one batch
 
 
@@ -38,21 +45,31 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, files_per_b
     return reader.parquet(path)
 
 
-def upsert_log_writer(out: str):
+def upsert_log_writer(out: str, summary: Callable[[DataFrame], DataFrame] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
+        if summary is None:
+            batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
+            return
+        batch.persist()  # a summary may read the batch more than once, the state only moves on once
+        try:
+            summary(batch).write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
+        finally:
+            batch.unpersist()
     return write
 
 
-def run_to_end(updates: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Processes everything available now, then stops; resumable from ``checkpoint``."""
+def run_to_end(updates: DataFrame, out: str, checkpoint: str, schema: str | StructType | None = None,
+               summary: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Processes everything available now, then stops; resumable from ``checkpoint``.
+
+    The log takes the updates of each batch, or their ``summary``, which has the given ``schema``."""
     spark = updates.sparkSession
     # An empty first entry gives the log its schema even before any batch has rows.
-    empty = spark.createDataFrame([], updates.schema)
+    empty = spark.createDataFrame([], schema or updates.schema)
     empty.write.mode("overwrite").parquet(f"{out}/updates/batch=-1")
     query = (updates.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(upsert_log_writer(out))
+             .foreachBatch(upsert_log_writer(out, summary))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
@@ -68,22 +85,22 @@ def current_table(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 
 # --------------------------------------------------------------------------- events per box
 
-def box_count_updates(events: DataFrame, trials: DataFrame) -> DataFrame:
-    ev = (events.select("event_id", "event_type", "latitude", "longitude",
-                        year_prefix("closed_tstamp").alias("year"))
-          .where(F.col("event_type").isin(*EVENT_TYPES) & F.col("year").isNotNull()
-                 & present("latitude") & present("longitude"))
-          .dropDuplicates(["event_id"]))
-    pairs = box_join(ev, trials.select("trial_id", "nw_lat", "nw_lon", "se_lat", "se_lon"))
-    return pairs.groupBy("trial_id", "event_type", "year").agg(F.count(F.lit(1)).alias("n"))
+def new_events(events: DataFrame) -> DataFrame:
+    """Located events of the six types with a closing year, each when it first arrives."""
+    return (events.select("event_id", "event_type", "latitude", "longitude",
+                          year_prefix("closed_tstamp").alias("year"))
+            .where(F.col("event_type").isin(*EVENT_TYPES) & F.col("year").isNotNull()
+                   & present("latitude") & present("longitude"))
+            .dropDuplicates(["event_id"]))
 
 
 def stream_box_counts(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
                       files_per_batch: int | None = None) -> DataFrame:
     events = read_table_stream(spark, data_dir, "traffic_events", files_per_batch)
-    run_to_end(box_count_updates(events, read_trials(spark, data_dir)), out, checkpoint)
-    return current_table(spark, out, ["trial_id", "event_type", "year"]).select(
-        "trial_id", "event_type", F.col("year").cast("int"), "n")
+    boxes = trial_boxes(read_trials(spark, data_dir))
+    run_to_end(new_events(events), out, checkpoint, "trial_id long, event_type string, year int, n long",
+               lambda batch: count_in_boxes(batch, boxes, ["event_type", "year"]))
+    return spark.read.parquet(out + "/updates").groupBy("trial_id", "event_type", "year").agg(F.sum("n").alias("n"))
 
 
 # --------------------------------------------------------------------------- hourly reading profile

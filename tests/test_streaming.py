@@ -65,3 +65,15 @@ def test_small_files_share_a_batch(spark, tmp_path):
     assert jobs.stream_hourly_profile(spark, landing, out, out + "/_checkpoint").count() == 6
     batches = [name for name in os.listdir(out + "/updates") if name.startswith("batch=") and name != "batch=-1"]
     assert len(batches) == 1
+
+
+def test_box_counts_come_without_pairs(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    event = dict.fromkeys(SCHEMAS["traffic_events"].names) | {
+        "event_type": "roadwork", "closed_tstamp": "2014-01-01 00:00:00", "latitude": 1.0, "longitude": 1.0}
+    for part in range(2):  # event 1 arrives twice
+        rows = [tuple((event | {"event_id": str(i + part)}).values()) for i in range(2)]
+        spark.createDataFrame(rows, SCHEMAS["traffic_events"]).coalesce(1).write.mode("append").parquet(os.path.join(landing, "traffic_events.parquet"))
+    spark.createDataFrame([(5, 2.0, 0.0, 0.0, 2.0, 1)], SCHEMAS["prediction_trials"]).write.parquet(os.path.join(landing, "prediction_trials.parquet"))
+    result = jobs.stream_box_counts(spark, landing, out, out + "/_checkpoint", files_per_batch=1)
+    assert [tuple(r) for r in result.collect()] == [(5, "roadwork", 2014, 3)]
