@@ -38,6 +38,19 @@ def test_neighbours_equal_brute_force(spark, size):
     assert sorted(map(tuple, got)) == sorted(nearest(queries, candidates, 4))
 
 
+@pytest.mark.parametrize("scale", [1.0, 0.5, 0.1])
+def test_vectors_are_stored_not_shuffled_for_each_block(spark, scale):
+    rng = random.Random(3)
+    queries, candidates = ([(i, [x * scale for x in v]) for i, v in clustered(rng, 90, first)] for first in (1000, 0))
+    queries, candidates = ([(i, list(map(float, v))) for i, v in rows] for rows in (queries, candidates))
+    schema = "vec_id long, pixels array<double>"
+    got = knn_join(spark.createDataFrame(queries, schema), spark.createDataFrame(candidates, schema), 4, block_rows=16)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan[plan.index("CartesianProduct"):].split("== Initial Plan ==")[0]
+    found = sorted((r.query_id, r.rank, round(r.distance, 6)) for r in got.collect())
+    assert found == sorted((q, rank, round(d, 6)) for q, rank, _, d in nearest(queries, candidates, 4))
+
+
 def test_no_candidates_or_queries(spark):
     some, none = spark.createDataFrame([(1, [1, 2])], VECTORS), spark.createDataFrame([], VECTORS)
     assert knn_join(some, none, 4).collect() == knn_join(none, some, 4).collect() == []
