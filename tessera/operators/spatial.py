@@ -170,8 +170,12 @@ def count_in_boxes(points: DataFrame, boxes: DataFrame, by: list[str], box_id: s
     shared = [c for c in by if c in boxes.columns]
     block = F.pmod(F.xxhash64(box_id, *CORNERS), F.lit(blocks)).cast("int")
     asked = boxes.select(box_id, *CORNERS, *shared, block.alias("_block"))
-    asked = (asked.join(kinds, shared) if shared else asked.crossJoin(kinds)).withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+    if shared:
+        asked = asked.join(kinds, shared)
+    else:  # every box asks for every kind: the kinds are one short list
+        listed = kinds.agg(F.collect_list(F.struct(*by, "_slices"))).scalar()
+        asked = asked.withColumn("_kinds", listed).select(box_id, *CORNERS, "_block", F.inline("_kinds"))
+    asked = asked.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
     dealt = points.withColumn("_hash", F.xxhash64(*points.columns)).join(kinds, by).select(
         *by, F.pmod("_hash", "_slices").cast("int").alias("_slice"), F.col(lat).alias("_lat"), F.col(lon).alias("_lon"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
