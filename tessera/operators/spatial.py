@@ -13,7 +13,7 @@ row count is under ``broadcast_rows`` (250k rows, about 20 MB); otherwise the jo
 shuffles on the cell key and adaptive execution splits hot cells (skew join).
 
 The number of pairs grows with points times boxes. ``count_in_boxes`` gives the number of points
-in each box without making the pairs.
+in each box, and ``first_in_boxes`` the first of them, without making the pairs.
 """
 
 from __future__ import annotations
@@ -117,7 +117,7 @@ def on_box_edge(lat: str = "latitude", lon: str = "longitude") -> F.Column:
     )
 
 
-# ------------------------------------------------------------------------------ counts without pairs
+# ------------------------------------------------------------------------------ counts and first points without pairs
 
 def _ranked_below(rank: np.ndarray, first: np.ndarray, last: np.ndarray, limit: np.ndarray) -> np.ndarray:
     """For each range ``first <= place < last`` of ``rank``, how many of its values are below ``limit``.
@@ -197,3 +197,60 @@ def count_in_boxes(points: DataFrame, boxes: DataFrame, by: list[str], box_id: s
     sides = [side.repartition(spread_count(spark), *keys).groupBy(*keys) for side in (dealt, asked)]
     counted = sides[0].cogroup(sides[1]).applyInArrow(count, schema)
     return counted.groupBy(box_id, *by).agg(F.sum("n").alias("n"))
+
+
+def _first_inside(lat: np.ndarray, lon: np.ndarray, nw_lat: np.ndarray, nw_lon: np.ndarray,
+                  se_lat: np.ndarray, se_lon: np.ndarray) -> np.ndarray:
+    """Place of the first of the points that lies in each box, or -1.
+
+    The places that may hold it are halved again and again for all boxes at once: the first half
+    stays if a point of it is in the box.
+    """
+    n = len(lat)
+    by_lon, by_lat = np.argsort(lon), np.argsort(lat)
+    column, row = np.empty(n, np.int64), np.empty(n, np.int64)
+    column[by_lon], row[by_lat] = np.arange(n), np.arange(n)
+    west, east = np.searchsorted(lon[by_lon], nw_lon, "left"), np.searchsorted(lon[by_lon], se_lon, "right")
+    south, north = np.searchsorted(lat[by_lat], se_lat, "left"), np.searchsorted(lat[by_lat], nw_lat, "right")
+    found, half = np.zeros(len(west), np.int64), 1 << (n - 1).bit_length() >> 1
+    while half:
+        key = np.arange(n) // half * n + column  # the points of each stretch of places, from west to east
+        order = np.argsort(key)
+        begins = found // half * n
+        first, last = np.searchsorted(key[order], begins + west), np.searchsorted(key[order], begins + east)
+        below = _ranked_below(row[order], np.tile(first, 2), np.tile(last, 2), np.r_[south, north])
+        found += np.where(below[len(south):] > below[:len(south)], 0, half)
+        half >>= 1
+    found = np.minimum(found, n - 1)
+    inside = (nw_lon <= lon[found]) & (lon[found] <= se_lon) & (se_lat <= lat[found]) & (lat[found] <= nw_lat)
+    return np.where(inside, found, -1)
+
+
+def first_in_boxes(points: DataFrame, boxes: DataFrame, order: str, box_id: str = "trial_id", lat: str = "latitude",
+                   lon: str = "longitude", slice_rows: int = 1_000_000, block_rows: int = 100_000) -> DataFrame:
+    """``box_id`` and the columns of the point with the smallest ``order`` in each box that holds a point.
+
+    Coordinates are left out. Tasks look up to about ``block_rows`` boxes up in up to about
+    ``slice_rows`` points, so the work grows with points plus boxes, not with the pairs.
+    """
+    boxes, points = valid_boxes(boxes), points.where(present(lat) & present(lon))
+    slices, blocks = max(1, -(-points.count() // slice_rows)), max(1, -(-boxes.count() // block_rows))
+    kept = [c for c in points.columns if c not in (lat, lon)]
+    dealt = points.withColumn("_slice", F.pmod(F.xxhash64(*points.columns), F.lit(slices)).cast("int")).withColumn(
+        "_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asked = boxes.select(box_id, *CORNERS, F.pmod(F.xxhash64(box_id, *CORNERS), F.lit(blocks)).cast("int").alias("_block"),
+                         F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("_slice"))
+    types = dict(boxes.dtypes + points.dtypes)
+
+    def find(held: pa.Table, wanted: pa.Table) -> pa.Table:
+        held = held.sort_by(order)  # nulls last
+        at = np.full(wanted.num_rows, -1)
+        if held.num_rows and wanted.num_rows:
+            at = _first_inside(held[lat].to_numpy(), held[lon].to_numpy(), *[wanted[c].to_numpy() for c in CORNERS])
+        some = np.flatnonzero(at >= 0)
+        point = held.select(kept).take(pa.array(at[some]))
+        return pa.table([wanted[box_id].take(pa.array(some)), *point.columns], names=[box_id, *kept])
+
+    sides = [side.groupBy("_slice", "_block") for side in (dealt, asked)]
+    found = sides[0].cogroup(sides[1]).applyInArrow(find, ", ".join(f"`{c}` {types[c]}" for c in [box_id, *kept]))
+    return found.groupBy(box_id).agg(F.min_by(F.struct(*kept), order).alias("_first")).select(box_id, "_first.*")

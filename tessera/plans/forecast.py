@@ -21,7 +21,7 @@ from tessera.operators.series_models import (
     ridge_trend,
     tree_forecast as _tree_forecast,
 )
-from tessera.operators.spatial import box_join
+from tessera.operators.spatial import first_in_boxes
 from tessera.plans.events import box_year_counts, dense_series, month_counts
 from tessera.plans.sensors import distinct_readings
 from tessera.session import run_dir
@@ -161,9 +161,7 @@ def assign_zones(trials: DataFrame, lanes: DataFrame) -> DataFrame:
     """Zone of the lane with the smallest lane_id inside each box; boxes with no lane drop out."""
     pts = lanes.select("lane_id", "zone_id", "latitude", "longitude")
     boxes = trials.select("trial_id", "nw_lat", "nw_lon", "se_lat", "se_lon")
-    pairs = box_join(pts, boxes)
-    return pairs.groupBy("trial_id").agg(
-        F.min("lane_id").alias("lane_id"), F.min_by("zone_id", "lane_id").alias("zone_id"))
+    return first_in_boxes(pts, boxes, "lane_id")
 
 
 def trial_zone_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
