@@ -24,7 +24,7 @@ from tessera.operators.series_models import (
 from tessera.operators.spatial import first_in_boxes
 from tessera.plans.events import box_year_counts, dense_series, month_counts
 from tessera.plans.sensors import distinct_readings
-from tessera.session import run_dir
+from tessera.session import checkpoint_dir, run_dir
 from tessera.sources.sinks import write_delimited
 from tessera.sources.tables import read_events, read_lanes, read_readings, read_trials
 
@@ -196,8 +196,15 @@ def zone_monthly_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_covariates(read_readings(spark, data_dir), monthly=True)
 
 
+def _stored(covariates: DataFrame) -> DataFrame:
+    """A few rows for each zone that come from all readings: stored, so that several uses read those once."""
+    checkpoint_dir(covariates.sparkSession)
+    return covariates.checkpoint()
+
+
 def pad_with_mean(yearly: DataFrame, years=FUTURE) -> DataFrame:
     """Adds each missing future year of a zone with the zone's column means."""
+    yearly = _stored(yearly)
     means = yearly.groupBy("zone_id").agg(*[F.avg(c).alias(c) for c in COVARIATES])
     wanted = means.withColumn("year", F.explode(F.array(*[F.lit(y) for y in years])))
     missing = wanted.join(yearly.select("zone_id", "year"), ["zone_id", "year"], "left_anti")
@@ -213,6 +220,7 @@ def covariates_mean_padding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carry_season(monthly: DataFrame, periods=((2015, 12), (2016, 6))) -> DataFrame:
     """Copies each zone's last full year into the wanted future months, never replacing rows."""
+    monthly = _stored(monthly)
     full = (monthly.groupBy("zone_id", "year").agg(F.count_distinct("month").alias("_months"))
             .where(F.col("_months") == 12).groupBy("zone_id").agg(F.max("year").alias("_src")))
     wanted = [(y, m) for y, last in periods for m in range(1, last + 1)]

@@ -4,9 +4,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators.spatial import count_in_boxes, first_in_boxes
-from tessera.plans.forecast import assign_zones
+from tessera.plans.forecast import assign_zones, carry_season, pad_with_mean
 
 POINTS = "event_id long, kind string, month int, latitude double, longitude double"
 BOXES = "trial_id long, nw_lat double, nw_lon double, se_lat double, se_lon double"
@@ -54,3 +55,17 @@ def test_zones_are_found_without_pairs(spark):
     zones = assign_zones(spark.createDataFrame([(7, 1.0, -1.0, -1.0, 1.0), (8, 9.0, 8.0, 8.0, 9.0)], BOXES), lanes)
     assert "Join" not in zones._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in zones.collect()] == [(7, 1, 8)] and first_in_boxes(lanes.limit(0), spark.createDataFrame([(7, 1.0, -1.0, -1.0, 1.0)], BOXES), "lane_id").collect() == []
+
+
+@pytest.mark.parametrize("extend", [pad_with_mean, carry_season])
+def test_covariates_are_computed_once(spark, extend):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def flow(month):
+        computed.add(1)
+        return float(month)
+
+    months = spark.createDataFrame([(1, 2014, m, 1.0, 1.0) for m in range(1, 13)], "zone_id int, year int, month int, mean_speed double, mean_occupancy double")
+    assert extend(months.withColumn("mean_flow", flow("month"))).count() > 12
+    assert computed.value == 12
