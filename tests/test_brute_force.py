@@ -152,6 +152,14 @@ def _listing_pairs(rows):
     return pairs
 
 
+@pytest.mark.parametrize("metric", ["distance", "ratio"])
+def test_one_metric_is_counted_alone(spark, metric):
+    rng = random.Random(8)
+    strings = spark.createDataFrame([("".join(rng.choices("abc", k=rng.choice([0, 5, 31, 32, 33, 64, 65]))),) for _ in range(60)], "s string")
+    both, alone = count_similar_pairs(strings, 9).where(F.col("metric") == metric), count_similar_pairs(strings, 9, [metric])
+    assert sorted(alone.collect()) == sorted(both.collect()) != []
+
+
 def test_pr_curves_equal_brute_force(spark, sf01):
     lst = read_listings(spark, sf01).select("listing_id", "cluster_id", "name")
     rows = [r.asDict() for r in lst.collect()]
