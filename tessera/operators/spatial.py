@@ -173,8 +173,9 @@ def count_in_boxes(points: DataFrame, boxes: DataFrame, by: list[str], box_id: s
     if shared:
         asked = asked.join(kinds, shared)
     else:  # every box asks for every kind: the kinds are one short list
-        listed = kinds.agg(F.collect_list(F.struct(*by, "_slices"))).scalar()
-        asked = asked.withColumn("_kinds", listed).select(box_id, *CORNERS, "_block", F.inline("_kinds"))
+        known, columns = kinds.collect(), dict(kinds.dtypes)  # one row for each kind
+        listed = F.arrays_zip(*[F.lit([row[c] for row in known]).cast(f"array<{columns[c]}>") for c in kinds.columns])
+        asked = asked.select(box_id, *CORNERS, "_block", F.inline(listed)).toDF(box_id, *CORNERS, "_block", *kinds.columns)
     asked = asked.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
     dealt = points.withColumn("_hash", F.xxhash64(*points.columns)).join(kinds, by).select(
         *by, F.pmod("_hash", "_slices").cast("int").alias("_slice"), F.col(lat).alias("_lat"), F.col(lon).alias("_lon"),
